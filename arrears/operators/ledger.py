@@ -19,12 +19,70 @@ and the anchors, and a busy account costs no more than its months.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears import schema as S
-from arrears.functions import anchor_month, month_index
+from arrears.functions import anchor_month, month_index, parse_money, parse_money_or_zero
+from arrears.sources.ingest import ledger_cells, ledger_months
+
+
+def sheet_cell_columns(sheet: DataFrame) -> list[str]:
+    """Names of the start, accr and paid cells of every month of a wide sheet."""
+    return [f"m{y}_{m}_{metric}" for y, m in ledger_months(sheet) for metric in S.LEDGER_METRICS]
+
+
+def complete_rows(sheet: DataFrame) -> Column:
+    """True for a sheet row whose account and every start, accr and paid cell are filled."""
+    filled = [F.col("account_id").isNotNull()] + [F.col(c).isNotNull() for c in sheet_cell_columns(sheet)]
+    return reduce(lambda a, b: a & b, filled)
+
+
+def monthly_debtors(sheet: DataFrame) -> DataFrame:
+    """Distinct debtor accounts per month over the complete sheet rows, in month order.
+
+    Cells that fail to parse count as 0; a row is a debtor in a month when
+    opening minus paid is above 0. The month label is ``MM-yyyy``. The
+    distinct count is a two-level aggregate: partial distinct (account,
+    month) pairs per task, then a count per month.
+    """
+    cells = ledger_cells(sheet.filter(complete_rows(sheet)), parse=parse_money_or_zero)
+    debtors = cells.filter((F.col("opening") - F.col("paid")) > 0)
+    return (
+        debtors.groupBy("period")
+        .agg(F.countDistinct("account_id").cast("bigint").alias("debtors"))
+        .select("period", F.date_format("period", "MM-yyyy").alias("month"), "debtors")
+        .orderBy("period")
+    )
+
+
+def active_accounts(sheet: DataFrame) -> DataFrame:
+    """Accounts with a non-zero ledger cell on some sheet row; null or unreadable cells count as non-zero."""
+    nonzero = [F.coalesce(parse_money(c) != 0, F.lit(True)) for c in sheet_cell_columns(sheet)]
+    row_active = reduce(lambda a, b: a | b, nonzero, F.lit(False))
+    return (
+        sheet.filter(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.bool_or(row_active).alias("active"))
+        .filter("active")
+        .select("account_id")
+    )
+
+
+def complete_accounts(sheet: DataFrame) -> DataFrame:
+    """Accounts with at least one complete sheet row, and the number of such rows."""
+    return (
+        sheet.filter(complete_rows(sheet))
+        .groupBy("account_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    )
+
+
+def limit_cohort(accounts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest account numbers of ``accounts``: a distributed top-n, no global sort."""
+    return accounts.select("account_id").orderBy("account_id").limit(n)
 
 
 def ledger_debt_status(ledger: DataFrame) -> DataFrame:
@@ -110,7 +168,7 @@ def anchor_features(ledger: DataFrame, anchors: DataFrame, k: int = S.DEFAULT_LO
     accr_adj = F.greatest(accr_sum - last_accr, F.lit(0)).cast("double")
     rows_12 = F.count(real_only(F.lit(1))).over(frame(-11, 0))
     paid_12 = F.count(real_only(F.when(F.col("paid") > 0, 1))).over(frame(-11, 0))
-    avg_accr = F.avg("accrued").over(frame(-3, -1))
+    avg_accr = F.avg(F.col("accrued").cast("double")).over(frame(-3, -1))
     eb_latest = F.last("end_balance", ignorenulls=True).over(upto)
     eb_double = F.col("end_balance").cast("double")
     pos_double = F.col("pos").cast("double")
