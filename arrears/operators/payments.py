@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears import schema as S
@@ -46,9 +46,9 @@ def clearance_dates(status: DataFrame, payments: DataFrame) -> DataFrame:
     return cleared.join(monthly_last, ["account_id", "period"], "inner")
 
 
-def default_payment_date(payments: DataFrame) -> DataFrame:
-    """One-row frame with the latest payment date, the default as-of date of recency features."""
-    return dated_payments(payments).agg(F.max("pay_date").alias("as_of"))
+def latest_payment_date(payments: DataFrame) -> Column:
+    """The latest dated payment, as a scalar subquery: the default as-of date of recency features."""
+    return dated_payments(payments).agg(F.max("pay_date")).scalar()
 
 
 def payment_recency_frequency(
@@ -58,27 +58,19 @@ def payment_recency_frequency(
 ) -> DataFrame:
     """Days since the last payment on or before ``as_of`` and the payment count in the last k months.
 
-    Without ``as_of`` the latest payment date in the table is used. Accounts
-    with no payment by the date are absent; repeated lines count each time.
+    Without ``as_of`` the latest payment date in the table is used, computed
+    by Spark as a scalar subquery. Accounts with no payment by the date are
+    absent; repeated lines count each time. One partially aggregated
+    ``groupBy``: a bulk payer collapses to one row per task before the shuffle.
     """
-    p = dated_payments(payments)
-    if as_of is None:
-        d = default_payment_date(payments).first()["as_of"]
-        if d is None:
-            return p.select(
-                "account_id",
-                F.lit(None).cast("bigint").alias("days_since_last_payment"),
-                F.lit(None).cast("bigint").alias("payments_last_km"),
-            ).limit(0)
-    else:
-        d = as_of
-    lit_d = F.lit(d)
-    lo = F.add_months(lit_d, -k)
+    d = F.lit(as_of) if as_of is not None else latest_payment_date(payments)
+    lo = F.add_months(d, -k)
     return (
-        p.filter(F.col("pay_date") <= lit_d)
+        dated_payments(payments)
+        .filter(F.col("pay_date") <= d)
         .groupBy("account_id")
         .agg(
-            F.datediff(lit_d, F.max("pay_date")).cast("bigint").alias("days_since_last_payment"),
+            F.datediff(d, F.max("pay_date")).cast("bigint").alias("days_since_last_payment"),
             F.count_if(F.col("pay_date") >= lo).cast("bigint").alias("payments_last_km"),
         )
     )
