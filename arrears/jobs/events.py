@@ -188,13 +188,13 @@ _RESPONSES = f"""responses AS (
 
 DAYS_SINCE_CLEARANCE_EVENTS_SQL = f"WITH {_ALL}, {_CLEARANCE} SELECT * FROM dsc_events"
 
-_PAYDAY = """CAST(as_of - CASE WHEN day(as_of) >= {day} THEN make_date(year(as_of), month(as_of), {day})
+PAYDAY_SQL = """CAST(as_of - CASE WHEN day(as_of) >= {day} THEN make_date(year(as_of), month(as_of), {day})
      ELSE CAST(make_date(year(as_of), month(as_of), {day}) - INTERVAL 1 MONTH AS DATE) END AS INTEGER)"""
 
 DAYS_SINCE_PAYDAY_SQL = f"""WITH {ACTIONS_CTE}
 SELECT DISTINCT action_date AS as_of,
-       {_PAYDAY.format(day=5).replace('as_of', 'action_date')} AS days_since_advance_5th,
-       {_PAYDAY.format(day=20).replace('as_of', 'action_date')} AS days_since_salary_20th
+       {PAYDAY_SQL.format(day=5).replace('as_of', 'action_date')} AS days_since_advance_5th,
+       {PAYDAY_SQL.format(day=20).replace('as_of', 'action_date')} AS days_since_salary_20th
 FROM dated_actions"""
 
 SEASONALITY_SQL = f"""WITH {ACTIONS_CTE}, days AS (SELECT DISTINCT action_date AS as_of FROM dated_actions)
@@ -298,8 +298,8 @@ SELECT k.account_id, k.as_of, d.days_since_clearance,
        CASE WHEN g.n_eb >= 2 THEN g.slope ELSE 0.0 END AS balance_trend_slope_km,
        CASE WHEN g.account_id IS NOT NULL THEN e.current_debt END AS current_debt,
        CASE WHEN g.a > 0 THEN CAST(g.e AS DOUBLE) / g.a ELSE CAST(g.e AS DOUBLE) END AS debt_to_avg_accrual_3m,
-       {_PAYDAY.format(day=5).replace('as_of', 'k.as_of')} AS days_since_advance_5th,
-       {_PAYDAY.format(day=20).replace('as_of', 'k.as_of')} AS days_since_salary_20th
+       {PAYDAY_SQL.format(day=5).replace('as_of', 'k.as_of')} AS days_since_advance_5th,
+       {PAYDAY_SQL.format(day=20).replace('as_of', 'k.as_of')} AS days_since_salary_20th
 FROM event_keys k
 JOIN dsc_events d USING (account_id, as_of)
 JOIN ev_debt e USING (account_id, as_of)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.catalog import CatalogAction, real_actions
+from arrears.catalog import CatalogAction, catalog_actions, real_actions
 from arrears.sources.ingest import ingest_accounts, ingest_actions, ingest_ledger, ingest_payments
 from arrears.sources.raw import RawExport
 
@@ -52,3 +52,8 @@ class CleanTables:
     @cached_property
     def codes(self) -> list[CatalogAction]:
         return real_actions(self.catalog)
+
+    @cached_property
+    def all_codes(self) -> list[CatalogAction]:
+        """Every catalog action, the control (code 0) included."""
+        return catalog_actions(self.catalog)
