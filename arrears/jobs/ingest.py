@@ -66,7 +66,7 @@ def write_payment_quarantine(spark: SparkSession, root: str, out: str | None = N
 
 def write_clean_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Build the four clean tables of the load in ``root`` and write them under ``out`` together."""
-    clean = CleanTables.read(spark, root)
+    clean = CleanTables.lazy(spark, root)
     return write_tables(
         {"actions": clean.actions, "ledger": clean.ledger, "accounts": clean.accounts, "payments": clean.payments},
         out,

@@ -17,7 +17,7 @@ from arrears import schema as S
 from arrears.jobs.sqlparts import LEDGER_CELLS_CTE, LEDGER_CTE, date_sql
 from arrears.operators import ledger as L
 from arrears.plans import snapshot as P
-from arrears.sources import ingest as I
+from arrears.plans.tables import CleanTables
 from arrears.sources.raw import RawExport
 
 D = S.DEFAULT_AS_OF
@@ -25,7 +25,7 @@ K = S.DEFAULT_LOOKBACK_MONTHS
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return I.ingest_ledger(RawExport(spark, root).ledger_sheet)
+    return CleanTables.read(spark, root).ledger
 
 
 def monthly_debtors_report(spark: SparkSession, root: str) -> DataFrame:

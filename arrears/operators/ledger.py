@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears import schema as S
-from arrears.functions import anchor_month, month_index, parse_money, parse_money_or_zero
+from arrears.functions import anchor_month, month_index, parse_money_or_zero
 from arrears.sources.ingest import ledger_cells, ledger_months
 
 
@@ -60,12 +60,11 @@ def monthly_debtors(sheet: DataFrame) -> DataFrame:
 
 def active_accounts(sheet: DataFrame) -> DataFrame:
     """Accounts with a non-zero ledger cell on some sheet row; null or unreadable cells count as non-zero."""
-    nonzero = [F.coalesce(parse_money(c) != 0, F.lit(True)) for c in sheet_cell_columns(sheet)]
-    row_active = reduce(lambda a, b: a | b, nonzero, F.lit(False))
+    cells = ledger_cells(sheet.filter(F.col("account_id").isNotNull()))
+    nonzero = reduce(lambda a, b: a | b, [F.coalesce(F.col(m) != 0, F.lit(True)) for m in S.LEDGER_METRICS.values()])
     return (
-        sheet.filter(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.bool_or(row_active).alias("active"))
+        cells.groupBy("account_id")
+        .agg(F.bool_or(nonzero).alias("active"))
         .filter("active")
         .select("account_id")
     )

@@ -269,12 +269,12 @@ def train_test_split(keys: DataFrame, test_fraction: float = 0.3, seed: int = 42
 def target_histogram(targets: DataFrame, bins: int = 70, threshold: float = 0.01) -> DataFrame:
     """Equal-width histogram of the targets above ``threshold``; empty bins are absent.
 
-    The bounds are scalar subqueries that Spark merges into one aggregate;
-    the bins are one partially aggregated ``groupBy``.
+    The bounds are one scalar subquery; the bins are one partially
+    aggregated ``groupBy``.
     """
     values = targets.filter(F.col("target") > threshold).select(F.col("target").cast("double").alias("t"))
-    lo = values.agg(F.min("t")).scalar()
-    hi = values.agg(F.max("t")).scalar()
+    bounds = values.agg(F.struct(F.min("t").alias("lo"), F.max("t").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor(F.try_divide(F.col("t") - lo, width)) + 1
     bin_no = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")

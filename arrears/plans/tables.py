@@ -1,48 +1,115 @@
-"""The clean tables of one load, built lazily from the raw exports."""
+"""The clean tables of one load, built from the raw exports and kept as Parquet for reuse.
+
+Every feature job starts from the same four clean tables (payments, ledger,
+actions, accounts). Building them means parsing every text cell and
+reshaping the wide sheet, so they are built once per load and written under
+the session's shared checkpoint folder, in a folder named by a fingerprint
+of the raw files (path, size and modification time of every file). A later
+job on the same, unchanged load reads the Parquet tables; a changed export
+gets a new fingerprint and is built afresh. This also cuts the lineage: a
+lost executor recomputes from the clean tables, not from the raw text.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.catalog import CatalogAction, catalog_actions, real_actions
+from arrears.session import checkpoint_root
 from arrears.sources.ingest import ingest_accounts, ingest_actions, ingest_ledger, ingest_payments
-from arrears.sources.raw import RawExport
+from arrears.sources.raw import RAW_TABLES, RawExport
+from arrears.sources.sink import write_tables
+
+CLEAN_TABLES = ("payments", "ledger", "actions", "accounts")
+_DONE_MARKER = "_COMPLETE"
+# Folders already built or found in this process, by (checkpoint root, fingerprint).
+_known: dict[tuple[str, str], str] = {}
+
+
+def raw_fingerprint(spark: SparkSession, root: str) -> str:
+    """Hash of the path, size and modification time of every file of the raw tables under ``root``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha256()
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            h.update(f"{name}:missing;".encode())
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:24]
 
 
 class CleanTables:
     """Typed payments, ledger, actions and accounts of a raw export, plus its catalog.
 
-    Each table is a lazy DataFrame built on first use; the action ingest checks
-    the titles against the catalog when it is built.
+    ``CleanTables.read`` returns tables read from the Parquet copy of the
+    load, building it first if needed; ``CleanTables.lazy`` returns the same
+    tables as lazy plans over the raw export.
     """
 
-    def __init__(self, raw: RawExport):
+    def __init__(self, raw: RawExport, stored: str | None = None):
         self.raw = raw
+        self.stored = stored
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "CleanTables":
+    def lazy(cls, spark: SparkSession, root: str) -> "CleanTables":
         return cls(RawExport(spark, root))
 
+    @classmethod
+    def read(cls, spark: SparkSession, root: str) -> "CleanTables":
+        raw = RawExport(spark, root)
+        base = checkpoint_root(spark).rstrip("/")
+        key = raw_fingerprint(spark, root)
+        folder = _known.get((base, key))
+        if folder is None:
+            folder = f"{base}/arrears-clean/{key}"
+            if not _exists(spark, f"{folder}/{_DONE_MARKER}"):
+                lazy = cls(raw)
+                write_tables({name: getattr(lazy, name) for name in CLEAN_TABLES}, folder)
+                _touch(spark, f"{folder}/{_DONE_MARKER}")
+            _known[(base, key)] = folder
+        return cls(raw, folder)
+
     @property
     def spark(self) -> SparkSession:
         return self.raw.spark
 
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.stored}/{name}")
+
     @cached_property
     def payments(self) -> DataFrame:
+        if self.stored:
+            return self._read("payments")
         return ingest_payments(self.raw.payment_rows)
 
     @cached_property
     def ledger(self) -> DataFrame:
+        if self.stored:
+            return self._read("ledger")
         return ingest_ledger(self.raw.ledger_sheet)
 
     @cached_property
     def actions(self) -> DataFrame:
+        if self.stored:
+            return self._read("actions")
         return ingest_actions(self.raw.action_rows, self.raw.action_limits, self.raw.action_catalog)
 
     @cached_property
     def accounts(self) -> DataFrame:
+        if self.stored:
+            return self._read("accounts")
         return ingest_accounts(self.raw.acct_flags)
 
     @property
@@ -57,3 +124,19 @@ class CleanTables:
     def all_codes(self) -> list[CatalogAction]:
         """Every catalog action, the control (code 0) included."""
         return catalog_actions(self.catalog)
+
+
+def _path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p))
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p = _path(spark, path)
+    fs.create(p, True).close()

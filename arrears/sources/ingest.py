@@ -43,9 +43,10 @@ def ledger_months(sheet: DataFrame) -> list[tuple[int, int]]:
 def ledger_cells(sheet: DataFrame, parse=parse_money) -> DataFrame:
     """One row per sheet row and month: account_id, period and the three parsed cells.
 
-    The wide row is turned into month rows with ``inline`` inside the scan
-    stage, so no shuffle is needed. A metric column missing from the sheet reads
-    as null.
+    The wide row is turned into month rows of raw text with ``inline`` inside
+    the scan stage (no shuffle), and each metric is then parsed by one
+    expression, so the plan stays small however many months the sheet has. A
+    metric column missing from the sheet reads as null.
     """
     structs = []
     present = set(sheet.columns)
@@ -53,10 +54,11 @@ def ledger_cells(sheet: DataFrame, parse=parse_money) -> DataFrame:
         fields = [F.make_date(F.lit(year), F.lit(month), F.lit(1)).alias("period")]
         for metric, clean in S.LEDGER_METRICS.items():
             name = f"m{year}_{month}_{metric}"
-            value = parse(F.col(name)) if name in present else F.lit(None).cast(S.MONEY)
-            fields.append(value.alias(clean))
+            raw = F.col(name) if name in present else F.lit(None).cast("string")
+            fields.append(raw.alias(clean))
         structs.append(F.struct(*fields))
-    return sheet.select("account_id", F.inline(F.array(*structs)))
+    months = sheet.select("account_id", F.inline(F.array(*structs)))
+    return months.select("account_id", "period", *[parse(F.col(c)).alias(c) for c in S.LEDGER_METRICS.values()])
 
 
 def ingest_ledger(sheet: DataFrame) -> DataFrame:
