@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from arrears.schema import MONEY
 
-# Java regular expressions; (?U) makes \s match every Unicode white space,
-# the no-break space thousands separator included.
-_ANY_WHITE_SPACE = r"(?U)\s"
-_WHITE_SPACE_RUN = r"(?U)\s+"
+# The Unicode White_Space characters, in code point order: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space (U+2000-U+200A), line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# Java regular expression for leading or trailing white space; (?U) makes \s Unicode-aware.
 _EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
 # A decimal number with at most two fraction digits and an optional minus.
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -23,13 +29,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_white_space(text: Column | str) -> Column:
-    """Remove every Unicode white-space character from ``text``."""
-    return F.regexp_replace(_col(text), _WHITE_SPACE_RUN, "")
+    """Remove every Unicode white-space character from ``text`` (a character map, no regex)."""
+    return F.translate(_col(text), WHITE_SPACE_CHARS, "")
 
 
 def has_white_space(text: Column | str) -> Column:
     """True when ``text`` holds any Unicode white space."""
-    return _col(text).rlike(_ANY_WHITE_SPACE)
+    return F.length(strip_white_space(text)) < F.length(_col(text))
 
 
 def parse_money(text: Column | str) -> Column:
@@ -40,7 +46,8 @@ def parse_money(text: Column | str) -> Column:
     fraction digits gives null, so ``12,34,56``, ``-``, ``#Н/Д`` and empty text
     are null.
     """
-    cleaned = F.translate(strip_white_space(text), ",", ".")
+    # One character map deletes white space and turns the decimal comma into a point.
+    cleaned = F.translate(_col(text), "," + WHITE_SPACE_CHARS, ".")
     return F.when(cleaned.rlike(_DECIMAL_TEXT), cleaned.try_cast(MONEY))
 
 

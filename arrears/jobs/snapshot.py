@@ -60,6 +60,17 @@ def action_response_weighted(spark: SparkSession, root: str, d: _dt.date = D, h:
     return P.action_response_weighted(t.ledger, t.payments, t.actions, d, h)
 
 
+def action_features_snapshot(spark: SparkSession, root: str, d: _dt.date = D, k: int = K, h: int = H) -> DataFrame:
+    """Snapshot debt features of every account plus its in-episode action history and the horizon label."""
+    from arrears.plans import events as E
+
+    t = CleanTables.read(spark, root)
+    # At most one prior per catalog action: bounded, read to the driver.
+    rows = E.action_success_prior(t.ledger, t.payments, t.actions, h).limit(len(t.codes) + 1).collect()
+    priors = {r["action"]: float(r["prior"]) for r in rows}
+    return P.action_features_snapshot(t.ledger, t.payments, t.actions, t.codes, priors, d, k, h)
+
+
 _D = date_sql(D)
 
 

@@ -21,6 +21,7 @@ from arrears.operators import actions as A
 from arrears.operators.ledger import anchor_features, ledger_debt_status
 from arrears.operators.payments import clearance_dates, daily_payments
 from arrears.operators.timeline import asof, window_sums
+from arrears.session import stored
 
 
 def event_keys(actions: DataFrame) -> DataFrame:
@@ -272,7 +273,9 @@ def target_histogram(targets: DataFrame, bins: int = 70, threshold: float = 0.01
     The bounds are one scalar subquery; the bins are one partially
     aggregated ``groupBy``.
     """
+    # The values are read twice (bounds, then bins): a checkpoint keeps one computation of the targets.
     values = targets.filter(F.col("target") > threshold).select(F.col("target").cast("double").alias("t"))
+    values = stored(values)
     bounds = values.agg(F.struct(F.min("t").alias("lo"), F.max("t").alias("hi"))).scalar()
     lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(float(bins))

@@ -204,3 +204,70 @@ def action_response_weighted(
         "action",
         F.when(F.col("last_pay_date") >= F.col("first_use"), F.col("share").cast("double")).alias("success_rate"),
     )
+
+
+def action_features_snapshot(
+    ledger: DataFrame,
+    payments: DataFrame,
+    actions: DataFrame,
+    codes,
+    priors: dict[str, float],
+    d: _dt.date = S.DEFAULT_AS_OF,
+    k: int = S.DEFAULT_LOOKBACK_MONTHS,
+    h: int = S.DEFAULT_HORIZON_DAYS,
+) -> DataFrame:
+    """The snapshot debt features plus the action history of the current debt episode, as of ``d``.
+
+    Days since each action type, stage and the weighted response rates see
+    only in-episode actions; recent counts are split inside and before the
+    episode; the label is the payments in [d, d + h] over the current debt.
+    Every part is one aggregate per account, joined on the account.
+    """
+    from arrears.functions import repayment_target
+
+    feats = debt_features_snapshot(ledger, payments, d, k)
+    history = action_history(ledger, payments, actions, d).join(
+        actions.select("source_file", "sheet_row", "code", "stage"), ["source_file", "sheet_row"]
+    )
+    lit_d = F.lit(d)
+    in_ep = F.col("in_debt")
+    ranks = S.STAGE_RANKS
+    per_account = history.groupBy("account_id").agg(
+        *[F.max(F.when(in_ep & (F.col("code") == a.code), F.col("action_date"))).alias(f"last_{a.action}") for a in codes],
+        *[F.max(F.when(in_ep & (F.col("stage") == s), F.col("action_date"))).alias(f"last_stage_{s}") for s in ranks],
+        F.count_if(in_ep & (F.col("action_date") >= F.add_months(lit_d, -k))).cast("bigint").alias("actions_last_km_in_debt"),
+        F.count_if(~in_ep & (F.col("action_date") >= F.add_months(lit_d, -k))).cast("bigint").alias("actions_last_km_out_debt"),
+    )
+    weighted = action_response_weighted(ledger, payments, actions, d, h)
+    rates = weighted.groupBy("account_id").agg(
+        *[F.max(F.when(F.col("action") == a.action, F.col("success_rate"))).alias(f"success_rate_{a.action}") for a in codes]
+    )
+    horizon = (
+        payments.filter(F.col("pay_date").between(lit_d, F.date_add(lit_d, h)) & F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.sum("amount").alias("paid_after_k_days"))
+    )
+    from arrears.operators.actions import stage_columns
+
+    stage, days = stage_columns(lit_d, F.col("days_since_clearance"))
+    joined = (
+        feats.join(per_account, "account_id", "left")
+        .join(rates, "account_id", "left")
+        .join(horizon, "account_id", "left")
+    )
+    paid = F.coalesce(F.col("paid_after_k_days"), F.lit(0)).cast(S.MONEY)
+    return joined.select(
+        *feats.columns,
+        F.date_sub(lit_d, F.col("days_since_clearance").cast("int")).alias("debt_start_date"),
+        *[F.coalesce(F.datediff(lit_d, f"last_{a.action}"), F.lit(S.NEVER_USED_DAYS)).cast("int").alias(f"days_since_{a.action}") for a in codes],
+        stage.alias("current_stage"),
+        days.alias("days_in_stage"),
+        F.coalesce("actions_last_km_in_debt", F.lit(0)).cast("bigint").alias("actions_last_km_in_debt"),
+        F.coalesce("actions_last_km_out_debt", F.lit(0)).cast("bigint").alias("actions_last_km_out_debt"),
+        *[
+            F.coalesce(F.col(f"success_rate_{a.action}"), F.lit(float(priors.get(a.action, 0.0)))).alias(f"success_rate_{a.action}")
+            for a in codes
+        ],
+        paid.alias("paid_after_k_days"),
+        repayment_target(paid, F.col("current_debt")).alias("target"),
+    )

@@ -1,0 +1,110 @@
+"""Uplift of each action over no action: an X-learner (Künzel et al., 2019) on Spark ML.
+
+Treated rows are the training panel (actions really applied); control rows
+are the control sample (debtors on drawn days without an action), both with
+the event feature family so that neither side is given away by its features.
+
+For each action t, with mu_t the outcome model fitted on rows of action t and
+mu_0 the one fitted on control rows:
+
+* tau1_t is fitted on rows of t to ``y - mu_0(x)``;
+* tau0_t is fitted on control rows to ``mu_t(x) - y``;
+* the uplift is ``g * tau0_t(x) + (1 - g) * tau1_t(x)`` with
+  ``g = p_t / (p_t + p_0)`` from a multinomial propensity model.
+
+Features are assembled once by a fitted featurizer; every learner then reads
+the same vector column of a checkpointed table. The learner is a parameter
+(boosted trees by default); ten actions take 31 regressions plus the
+propensity model.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arrears.catalog import CatalogAction
+from arrears.plans.models import feature_columns
+from arrears.session import stored
+
+
+def default_learner(prediction_col: str):
+    return GBTRegressor(featuresCol="features", labelCol="y", predictionCol=prediction_col, maxIter=20, maxDepth=4, seed=42)
+
+
+def featurizer(codes: Sequence[CatalogAction]) -> Pipeline:
+    """Stage encoder and assembler over the numeric panel inputs, the action code left out."""
+    real = [a for a in codes if a.code != 0]
+    inputs = [f"x_{c}" for c in feature_columns(real) if c != "code"]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="current_stage", outputCol="stage_index", stringOrderType="alphabetAsc", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*inputs, "stage_index"], outputCol="features"),
+        ]
+    )
+
+
+@dataclass
+class XLearner:
+    features: PipelineModel
+    propensity: LogisticRegressionModel
+    treatments: list[int]
+    mu: dict[int, object]
+    tau1: dict[int, object]
+    tau0: dict[int, object]
+
+
+def fit_x_learner(
+    numeric: DataFrame,
+    codes: Sequence[CatalogAction],
+    learner: Callable[[str], object] = default_learner,
+) -> XLearner:
+    """Fit the X-learner on a numeric panel of treated and control rows (``code`` 0 is control)."""
+    feats_model = featurizer(codes).fit(numeric)
+    data = stored(feats_model.transform(numeric).select("code", "features", F.col("target").alias("y")))
+    treatments = sorted({a.code for a in codes if a.code != 0})
+    propensity = LogisticRegression(
+        featuresCol="features", labelCol="label", family="multinomial", maxIter=50, probabilityCol="p", predictionCol="t_hat", rawPredictionCol="t_raw"
+    ).fit(data.withColumn("label", F.col("code").cast("double")))
+    control = data.filter(F.col("code") == 0)
+    mu = {0: learner("mu_0").fit(control)}
+    tau1, tau0 = {}, {}
+    for t in treatments:
+        treated = data.filter(F.col("code") == t)
+        if treated.isEmpty():
+            continue
+        mu[t] = learner(f"mu_{t}").fit(treated)
+        imputed_treated = mu[0].transform(treated).select("features", (F.col("y") - F.col("mu_0")).alias("y"))
+        tau1[t] = learner(f"tau1_{t}").fit(imputed_treated)
+        imputed_control = mu[t].transform(control).select("features", (F.col(f"mu_{t}") - F.col("y")).alias("y"))
+        tau0[t] = learner(f"tau0_{t}").fit(imputed_control)
+    return XLearner(feats_model, propensity, [t for t in treatments if t in tau1], mu, tau1, tau0)
+
+
+def predict_uplift(model: XLearner, numeric: DataFrame) -> DataFrame:
+    """Per input row and action: the control outcome ``base`` and the action's ``uplift``."""
+    # One row per (account, as_of): the action code is the treatment, not an input.
+    inputs = [c for c in numeric.columns if c.startswith("x_") and c != "x_code"]
+    out = model.features.transform(numeric.select("account_id", "as_of", "current_stage", *inputs).distinct())
+    out = model.mu[0].transform(out)
+    for t in model.treatments:
+        out = model.tau1[t].transform(model.tau0[t].transform(out))
+    out = model.propensity.transform(out).withColumn("pv", vector_to_array("p"))
+    n_classes = model.propensity.numClasses
+    p0 = F.col("pv")[0]
+    rows = []
+    for t in model.treatments:
+        pt = F.col("pv")[t] if t < n_classes else F.lit(0.0)
+        g = F.when(pt + p0 > 0, pt / (pt + p0)).otherwise(F.lit(0.5))
+        rows.append(
+            F.struct(F.lit(t).alias("code"), (g * F.col(f"tau0_{t}") + (1 - g) * F.col(f"tau1_{t}")).alias("uplift"))
+        )
+    return out.select("account_id", "as_of", F.col("mu_0").alias("base"), F.inline(F.array(*rows)))

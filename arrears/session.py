@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.arrears.output.dir"
@@ -46,3 +46,14 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_root(spark).rstrip('/')}/tables"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, its lineage cut.
+
+    For a result read more than once in one job (a scalar bound and the rows
+    it applies to, or the passes of an iterative fit): it is computed once,
+    and a lost executor recovers from the stored copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

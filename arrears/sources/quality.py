@@ -26,50 +26,38 @@ def payment_quarantine(payment_rows: DataFrame) -> DataFrame:
     )
 
 
-def _cell_counts(columns: list[str]) -> list:
-    # cells, parsed, spaced over a group of text columns, as sums of per-column counts.
-    def total(exprs):
-        acc = exprs[0]
-        for e in exprs[1:]:
-            acc = acc + e
-        return acc
-
-    cells = total([F.count(c) for c in columns])
-    parsed = total([F.count(parse_money(c)) for c in columns])
-    spaced = total([F.count_if(parse_money(c).isNotNull() & has_white_space(c)) for c in columns])
-    return [cells, parsed, spaced]
+def _counts(raw: str) -> list:
+    # cells, parsed and spaced over one text column, as partial-aggregated counts.
+    parsed = parse_money(raw).isNotNull()
+    return [
+        F.count(raw).cast("bigint").alias("cells"),
+        F.count_if(parsed).cast("bigint").alias("parsed"),
+        F.count_if(parsed & has_white_space(raw)).cast("bigint").alias("spaced"),
+    ]
 
 
 def money_parse_audit(ledger_sheet: DataFrame, payment_rows: DataFrame) -> DataFrame:
     """Per money column group: non-null cells, how many parse, how many fail, how many hold spaces.
 
     Ledger months are pooled per metric and sheet rows without an account are
-    included. Each source is one global aggregate with partial aggregation.
+    included. The sheet's cells are first turned into (metric, text) rows
+    inside the scan stage, so each count is one expression per metric; both
+    sources are grouped with partial aggregation.
     """
-    months = ledger_months(ledger_sheet)
-    ledger_exprs = []
-    for metric in S.LEDGER_METRICS:
-        cols = [f"m{y}_{m}_{metric}" for y, m in months if f"m{y}_{m}_{metric}" in ledger_sheet.columns]
-        cells, parsed, spaced = _cell_counts(cols)
-        ledger_exprs += [cells.alias(f"{metric}_cells"), parsed.alias(f"{metric}_parsed"), spaced.alias(f"{metric}_spaced")]
-    ledger = ledger_sheet.agg(*ledger_exprs)
-    stack = ", ".join(
-        f"'{metric}', {metric}_cells, {metric}_parsed, {metric}_spaced" for metric in S.LEDGER_METRICS
-    )
-    ledger_rows = ledger.selectExpr(
-        "'ledger_sheet' AS source",
-        f"stack({len(S.LEDGER_METRICS)}, {stack}) AS (metric, cells, parsed, spaced)",
+    cells = [
+        F.struct(F.lit(metric).alias("metric"), F.col(f"m{y}_{m}_{metric}").alias("raw"))
+        for y, m in ledger_months(ledger_sheet)
+        for metric in S.LEDGER_METRICS
+        if f"m{y}_{m}_{metric}" in ledger_sheet.columns
+    ]
+    ledger = (
+        ledger_sheet.select(F.inline(F.array(*cells)))
+        .groupBy("metric")
+        .agg(*_counts("raw"))
+        .select(F.lit("ledger_sheet").alias("source"), "metric", "cells", "parsed", "spaced")
     )
-    cells, parsed, spaced = _cell_counts(["amount"])
-    payment = payment_rows.agg(cells.alias("cells"), parsed.alias("parsed"), spaced.alias("spaced")).select(
+    payment = payment_rows.agg(*_counts("amount")).select(
         F.lit("payment_rows").alias("source"), F.lit("amount").alias("metric"), "cells", "parsed", "spaced"
     )
-    both = ledger_rows.unionByName(payment)
-    return both.select(
-        "source",
-        "metric",
-        F.col("cells").cast("bigint").alias("cells"),
-        F.col("parsed").cast("bigint").alias("parsed"),
-        (F.col("cells") - F.col("parsed")).cast("bigint").alias("failed"),
-        F.col("spaced").cast("bigint").alias("spaced"),
-    )
+    both = ledger.unionByName(payment)
+    return both.select("source", "metric", "cells", "parsed", (F.col("cells") - F.col("parsed")).alias("failed"), "spaced")

@@ -1,0 +1,63 @@
+"""The X-learner recovers planted action effects."""
+
+from __future__ import annotations
+
+import datetime
+import random
+
+from pyspark.ml.regression import LinearRegression
+
+from arrears.catalog import CatalogAction
+from arrears.plans import uplift as U
+from arrears.plans.models import feature_columns
+
+
+def _codes():
+    return [
+        CatalogAction(code=c, action=n, stage=None, cost=0.0, quota=None, allowed_stages=(), required_flag=None)
+        for c, n in ((0, "none"), (1, "sms"), (2, "email"))
+    ]
+
+
+def test_planted_effects_are_recovered(spark):
+    codes = _codes()
+    cols = [c for c in feature_columns(codes)]
+    rng = random.Random(3)
+    rows = []
+    # Made-up rows: repaid share 0.2 without action, +0.3 with action 1, +0.0 with action 2.
+    for i in range(600):
+        code = i % 3
+        y = 0.2 + (0.3 if code == 1 else 0.0) + rng.uniform(-0.02, 0.02)
+        rows.append((i, "informing", code, *[rng.random() for _ in cols], y))
+    schema = "account_id bigint, current_stage string, code int, " + ", ".join(f"x_{c} double" for c in cols) + ", target double"
+    numeric = spark.createDataFrame(rows, schema).selectExpr("*", "date'2026-01-04' as as_of")
+
+    def learner(col):
+        return LinearRegression(featuresCol="features", labelCol="y", predictionCol=col, regParam=0.1)
+
+    model = U.fit_x_learner(numeric, codes, learner)
+    out = U.predict_uplift(model, numeric.filter("code = 0")).groupBy("code").avg("uplift", "base").collect()
+    got = {r["code"]: (r["avg(uplift)"], r["avg(base)"]) for r in out}
+    per_key = U.predict_uplift(model, numeric).groupBy("account_id").count().collect()
+    assert {r["count"] for r in per_key} == {2}
+    assert abs(got[1][0] - 0.3) < 0.03 and abs(got[2][0]) < 0.03
+    assert abs(got[1][1] - 0.2) < 0.03
+
+
+def test_model_fractions_feed_expected_recovery(spark, small_dir):
+    from arrears.plans import decisions as DC
+    from arrears.plans import snapshot as P
+    from arrears.plans.tables import CleanTables
+
+    t = CleanTables.read(spark, small_dir)
+    feats = P.debt_features_snapshot(t.ledger, t.payments)
+    debtors = [r.account_id for r in feats.filter("current_debt > 0").select("account_id").collect()]
+    # Made-up model output: base 0.4 and uplift 0.1 for every debtor and action.
+    rows = [(a, c, 0.4, 0.1) for a in debtors for c in range(1, 11)]
+    uplift = spark.createDataFrame(rows, "account_id bigint, code int, base double, uplift double")
+    rec = DC.expected_recovery(feats, t.actions, t.accounts, t.all_codes, datetime.date(2026, 1, 4), DC.uplift_fractions(uplift))
+    got = {(r.account_id, r.code): (r.eligible, r.expected_fraction) for r in rec.collect()}
+    assert len(got) == 11 * len(debtors)
+    for (a, c), (eligible, f) in got.items():
+        want = 0.4 if c == 0 else (0.5 if eligible else 0.0)
+        assert abs(f - want) < 1e-12
