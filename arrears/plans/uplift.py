@@ -108,3 +108,46 @@ def predict_uplift(model: XLearner, numeric: DataFrame) -> DataFrame:
             F.struct(F.lit(t).alias("code"), (g * F.col(f"tau0_{t}") + (1 - g) * F.col(f"tau1_{t}")).alias("uplift"))
         )
     return out.select("account_id", "as_of", F.col("mu_0").alias("base"), F.inline(F.array(*rows)))
+
+
+def action_uplift_score(model: XLearner, code: int) -> Callable[[DataFrame], DataFrame]:
+    """A scorer for attributions: the uplift of action ``code`` for rows holding the ``x_`` inputs."""
+
+    def score(rows: DataFrame) -> DataFrame:
+        out = model.propensity.transform(
+            model.tau1[code].transform(model.tau0[code].transform(model.features.transform(rows)))
+        ).withColumn("pv", vector_to_array("p"))
+        pt = F.col("pv")[code] if code < model.propensity.numClasses else F.lit(0.0)
+        p0 = F.col("pv")[0]
+        g = F.when(pt + p0 > 0, pt / (pt + p0)).otherwise(F.lit(0.5))
+        return out.withColumn("score", g * F.col(f"tau0_{code}") + (1 - g) * F.col(f"tau1_{code}"))
+
+    return score
+
+
+def uplift_attributions(model: XLearner, numeric: DataFrame, chosen: DataFrame, orders: int = 16, seed: int = 42) -> DataFrame:
+    """Shapley attributions of each account's chosen action's uplift: (account_id, feature, contribution).
+
+    ``numeric`` holds one row per account with the ``x_`` inputs and the
+    stage; ``chosen`` gives (account_id, code). The baseline is the mean of
+    each input over ``numeric`` (one aggregate read to the driver: one number
+    per feature); the stage is held at the account's own. Accounts left
+    without an action are not attributed.
+    """
+    from arrears.plans.attributions import permutation_shapley
+
+    inputs = [c for c in numeric.columns if c.startswith("x_") and c != "x_code"]
+    means = numeric.agg(*[F.avg(c).alias(c) for c in inputs]).first()
+    baseline = {c: float(means[c] or 0.0) for c in inputs}
+    rows = numeric.drop("code").join(chosen.select("account_id", F.col("code").alias("chosen")), "account_id")
+    parts = []
+    for code in model.treatments:
+        subset = rows.filter(F.col("chosen") == code)
+
+        parts.append(permutation_shapley(subset, inputs, baseline, action_uplift_score(model, code), orders, seed, carry=["current_stage"]))
+    if not parts:
+        return numeric.sparkSession.createDataFrame([], "account_id bigint, feature string, contribution double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

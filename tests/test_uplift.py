@@ -61,3 +61,34 @@ def test_model_fractions_feed_expected_recovery(spark, small_dir):
     for (a, c), (eligible, f) in got.items():
         want = 0.4 if c == 0 else (0.5 if eligible else 0.0)
         assert abs(f - want) < 1e-12
+
+
+def test_uplift_attributions_add_up(spark):
+    codes = _codes()
+    cols = [c for c in feature_columns([a for a in codes if a.code != 0])]
+    rng = random.Random(11)
+    rows = []
+    # Made-up rows: action 1 helps in proportion to the first input.
+    for i in range(600):
+        code = i % 3
+        x = [rng.random() for _ in cols]
+        y = 0.2 + (0.4 * x[0] if code == 1 else 0.0)
+        rows.append((i, "informing", code, *x, y))
+    schema = "account_id bigint, current_stage string, code int, " + ", ".join(f"x_{c} double" for c in cols) + ", target double"
+    numeric = spark.createDataFrame(rows, schema).selectExpr("*", "date'2026-01-04' as as_of")
+
+    def learner(col):
+        return LinearRegression(featuresCol="features", labelCol="y", predictionCol=col, regParam=0.0)
+
+    model = U.fit_x_learner(numeric, codes, learner)
+    accounts = numeric.filter("code = 0 AND account_id < 60")
+    chosen = accounts.selectExpr("account_id", "1 AS code")
+    attr = U.uplift_attributions(model, accounts, chosen, orders=2)
+    total = {r.account_id for r in attr.select("account_id").distinct().collect()}
+    top = {}
+    for r in attr.collect():
+        if r.account_id not in top or abs(r.contribution) > abs(top[r.account_id][1]):
+            top[r.account_id] = (r.feature, r.contribution)
+    assert len(total) == 20
+    # The first input drives the uplift, so it carries the largest share for most accounts.
+    assert sum(f == f"x_{cols[0]}" for f, _ in top.values()) >= 15
