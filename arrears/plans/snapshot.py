@@ -32,8 +32,13 @@ def account_universe(ledger: DataFrame, d: _dt.date = S.DEFAULT_AS_OF) -> DataFr
 
 
 def ledger_snapshot(ledger: DataFrame, d: _dt.date = S.DEFAULT_AS_OF, k: int = S.DEFAULT_LOOKBACK_MONTHS) -> DataFrame:
-    """All ledger window features of every account as of ``d`` (see ``anchor_features``)."""
-    return anchor_features(ledger, snapshot_anchors(ledger, d), k).filter(F.col("months") > 0)
+    """All ledger window features of every account as of ``d`` (see ``anchor_features``).
+
+    Only visible months (period before ``d``) can fall in a frame, so the
+    ledger is filtered first; the filter reaches the Parquet scan.
+    """
+    visible = visible_ledger(ledger, d)
+    return anchor_features(visible, snapshot_anchors(visible, d), k).filter(F.col("months") > 0)
 
 
 def latest_ledger_state(ledger: DataFrame, d: _dt.date = S.DEFAULT_AS_OF) -> DataFrame:
@@ -81,7 +86,8 @@ def days_since_clearance(ledger: DataFrame, payments: DataFrame, d: _dt.date = S
     ``d``, giving a negative value.
     """
     snap = snap if snap is not None else ledger_snapshot(ledger, d)
-    clear = clearance_dates(ledger_debt_status(ledger), payments).withColumnRenamed("period", "last_cleared")
+    # Only visible months can be the latest cleared one; their clearance date may still fall after d.
+    clear = clearance_dates(ledger_debt_status(visible_ledger(ledger, d)), payments).withColumnRenamed("period", "last_cleared")
     joined = snap.select("account_id", "last_cleared").join(clear, ["account_id", "last_cleared"], "left")
     return joined.select(
         "account_id",
