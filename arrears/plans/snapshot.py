@@ -193,17 +193,19 @@ def action_response_weighted(
         .agg(F.sum("share").alias("share"))
     )
     last_payment = known.groupBy("account_id").agg(F.max("pay_date").alias("last_pay_date"))
-    uses = history.select("account_id", "action", "action_date", "source_file", "sheet_row")
+    # Repeated uses of an action on one day read the same window: probe each (account, action, day)
+    # once and weight it by its number of uses, so probes are bounded by days, not by sheet rows.
+    uses = history.groupBy("account_id", "action", "action_date").agg(F.count(F.lit(1)).alias("uses"))
     windows = interval_sums(
         capped,
         "pay_date",
         "share",
         uses,
-        ["account_id", "action", "action_date", "source_file", "sheet_row"],
+        ["account_id", "action", "action_date", "uses"],
         {"share": (F.col("action_date"), F.date_add(F.col("action_date"), h))},
     )
     per_action = windows.groupBy("account_id", "action").agg(
-        F.sum("share").alias("share"), F.min("action_date").alias("first_use")
+        F.sum(F.col("share") * F.col("uses")).alias("share"), F.min("action_date").alias("first_use")
     )
     return per_action.join(last_payment, "account_id", "left").select(
         "account_id",
