@@ -1,7 +1,7 @@
 """The clean tables of one load, built from the raw exports and kept as Parquet for reuse.
 
 Every feature job starts from the same four clean tables (payments, ledger,
-actions, accounts). Building them means parsing every text cell and
+actions, accounts) and the list of active accounts. Building them means parsing every text cell and
 reshaping the wide sheet, so they are built once per load and written under
 the session's shared checkpoint folder, in a folder named by a fingerprint
 of the raw files (path, size and modification time of every file). A later
@@ -23,17 +23,19 @@ from arrears.sources.ingest import ingest_accounts, ingest_actions, ingest_ledge
 from arrears.sources.raw import RAW_TABLES, RawExport
 from arrears.sources.sink import write_tables
 
-CLEAN_TABLES = ("payments", "ledger", "actions", "accounts")
+CLEAN_TABLES = ("payments", "ledger", "actions", "accounts", "active")
 _DONE_MARKER = "_COMPLETE"
 # Folders already built or found in this process, by (checkpoint root, fingerprint).
 _known: dict[tuple[str, str], str] = {}
 
 
 def raw_fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of the path, size and modification time of every file of the raw tables under ``root``."""
+    """Hash of the clean-table layout and of the path, size and modification time of every raw file under ``root``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha256()
+    # The stored layout is part of the key: a new set of clean tables is built afresh.
+    h.update(",".join(CLEAN_TABLES).encode())
     for name in RAW_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
@@ -112,6 +114,15 @@ class CleanTables:
             return self._read("accounts")
         return ingest_accounts(self.raw.acct_flags)
 
+    @cached_property
+    def active(self) -> DataFrame:
+        """Accounts with a non-zero (or missing) ledger cell: needs the sheet's cells, not the averaged ledger."""
+        if self.stored:
+            return self._read("active")
+        from arrears.operators.ledger import active_accounts
+
+        return active_accounts(self.raw.ledger_sheet)
+
     @property
     def catalog(self) -> DataFrame:
         return self.raw.action_catalog
