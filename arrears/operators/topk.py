@@ -1,0 +1,25 @@
+"""Top-k per group without sorting a whole group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def salted_top_k(rows: DataFrame, group: str, order: Sequence[Column], k: int, salts: int = 64, key: str = "account_id") -> DataFrame:
+    """The first ``k`` rows of each ``group`` by ``order``, in two rounds so that no task sorts a whole group.
+
+    Round one keeps the top ``k`` within (group, hash of ``key`` mod ``salts``);
+    round two ranks the at most ``salts * k`` survivors of each group. The
+    result is exact: a row in a group's top ``k`` is in its salt's top ``k``.
+    """
+    salt = F.pmod(F.xxhash64(F.col(key)), F.lit(salts))
+    first = rows.withColumn("_salt", salt).withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order))
+    )
+    kept = first.filter(F.col("_rn") <= k).drop("_rn", "_salt")
+    return kept.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(*order))).filter(
+        F.col("_rn") <= k
+    ).drop("_rn")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears import schema as S
-from arrears.functions import capped_share, days_since_monthday
+from arrears.functions import capped_share, days_since_monthday, repayment_target
+from arrears.operators.actions import interval_sums, stage_columns
 from arrears.operators.ledger import anchor_features, ledger_debt_status, snapshot_anchors, visible_ledger
 from arrears.operators.payments import clearance_dates, daily_payments
 
@@ -179,8 +180,6 @@ def action_response_weighted(
     payment is capped on its own, so the capped values are summed per day and
     each use reads its window [use, use + h] from running sums.
     """
-    from arrears.operators.actions import interval_sums
-
     history = action_history(ledger, payments, actions, d).filter(F.col("in_debt"))
     debt = current_debt(ledger, payments, d)
     known = payments.filter(
@@ -231,8 +230,6 @@ def action_features_snapshot(
     episode; the label is the payments in [d, d + h] over the current debt.
     Every part is one aggregate per account, joined on the account.
     """
-    from arrears.functions import repayment_target
-
     feats = debt_features_snapshot(ledger, payments, d, k)
     history = action_history(ledger, payments, actions, d).join(
         actions.select("source_file", "sheet_row", "code", "stage"), ["source_file", "sheet_row"]
@@ -255,8 +252,6 @@ def action_features_snapshot(
         .groupBy("account_id")
         .agg(F.sum("amount").alias("paid_after_k_days"))
     )
-    from arrears.operators.actions import stage_columns
-
     stage, days = stage_columns(lit_d, F.col("days_since_clearance"))
     joined = (
         feats.join(per_account, "account_id", "left")
