@@ -17,7 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.catalog import CatalogAction, catalog_actions, real_actions
+from arrears.catalog import CatalogAction, catalog_actions
 from arrears.session import checkpoint_root
 from arrears.sources.ingest import ingest_accounts, ingest_actions, ingest_ledger, ingest_payments
 from arrears.sources.raw import RAW_TABLES, RawExport
@@ -27,6 +27,8 @@ CLEAN_TABLES = ("payments", "ledger", "actions", "accounts", "active")
 _DONE_MARKER = "_COMPLETE"
 # Folders already built or found in this process, by (checkpoint root, fingerprint).
 _known: dict[tuple[str, str], str] = {}
+# Catalog rows already read in this process, by stored folder (the fingerprint covers the catalog file).
+_catalogs: dict[str, list[CatalogAction]] = {}
 
 
 def raw_fingerprint(spark: SparkSession, root: str) -> str:
@@ -127,14 +129,19 @@ class CleanTables:
     def catalog(self) -> DataFrame:
         return self.raw.action_catalog
 
-    @cached_property
-    def codes(self) -> list[CatalogAction]:
-        return real_actions(self.catalog)
-
     @cached_property
     def all_codes(self) -> list[CatalogAction]:
         """Every catalog action, the control (code 0) included."""
-        return catalog_actions(self.catalog)
+        if self.stored is None:
+            return catalog_actions(self.catalog)
+        if self.stored not in _catalogs:
+            _catalogs[self.stored] = catalog_actions(self.catalog)
+        return _catalogs[self.stored]
+
+    @cached_property
+    def codes(self) -> list[CatalogAction]:
+        """The real actions (codes other than the control)."""
+        return [a for a in self.all_codes if a.code != 0]
 
 
 def _path(spark: SparkSession, path: str):
