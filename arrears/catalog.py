@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from arrears import schema as S
 
 # The catalog is expected to stay this small; reading more would mean a wrong table.
 MAX_CATALOG_ROWS = 1000
@@ -45,12 +44,3 @@ def catalog_actions(catalog: DataFrame) -> list[CatalogAction]:
         )
         for r in rows
     ]
-
-
-def real_actions(catalog: DataFrame) -> list[CatalogAction]:
-    """Catalog actions other than the control (code 0)."""
-    return [a for a in catalog_actions(catalog) if a.code != 0]
-
-
-def stage_rank(stage: str) -> int:
-    return S.STAGE_RANKS[stage]

@@ -130,14 +130,3 @@ ACCOUNTS = T.StructType(
     [T.StructField("account_id", T.LongType())]
     + [T.StructField(name, T.DoubleType()) for name in FLAG_COLUMNS]
 )
-
-
-def ledger_sheet_schema(first_year: int, first_month: int, last_year: int, last_month: int) -> T.StructType:
-    """Schema of a wide turnover sheet covering the given months, all cells text."""
-    fields = [T.StructField("account_id", T.LongType())]
-    year, month = first_year, first_month
-    while (year, month) <= (last_year, last_month):
-        for metric in LEDGER_METRICS:
-            fields.append(T.StructField(f"m{year}_{month}_{metric}", T.StringType()))
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-    return T.StructType(fields)

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from arrears.jobs import events, ingest
+from arrears.jobs import decisions, events, ingest
 from arrears.sources import ingest as I
 from arrears.sources.raw import RawExport
 from tests.conftest import table_dir
@@ -49,3 +49,13 @@ def test_action_ids_are_unique_and_unknown_titles_fail(spark, odd_dir):
     short = raw.action_catalog.filter(F.col("code") != 3)
     with pytest.raises(I.UnknownActionTitle):
         I.ingest_actions(raw.action_rows, raw.action_limits, short)
+
+
+def test_writers_store_their_tables(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="arrears-writers-")
+    path = ingest.write_payment_quarantine(spark, small_dir, out)
+    assert spark.read.parquet(path).count() == ingest.payment_quarantine(spark, small_dir).count()
+    report = decisions.write_decisions(spark, small_dir, out)
+    assert report.proven_optimal
+    stored = spark.read.parquet(f"{out}/decisions")
+    assert stored.count() == stored.select("account_id").distinct().count() > 0
