@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder of the raw export tables.
 
 Every job reads the raw tables of one load (``payment_rows``, ``ledger_sheet``,
-``acct_flags``, ``action_rows``, ``action_limits``, ``action_catalog``), builds
-the clean tables lazily and returns the result DataFrame without collecting it.
+``acct_flags``, ``action_rows``, ``action_limits``, ``action_catalog``) or the
+clean tables built from them (stored once per load under the checkpoint
+folder) and returns the result DataFrame without collecting it.
 Modules group the jobs by subject: ``ingest`` (clean tables and audits),
 ``ledger`` (month-end balances and ledger windows), ``payments`` (payment and
 clearance features), ``events`` (features as of each action date),
