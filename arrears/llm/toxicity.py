@@ -30,7 +30,7 @@ MOST_FEATURES = 4096
 #: First letters of a word that are features besides the word itself.
 PREFIXES = (4, 5)
 #: Texts of this expected grade or more are rejected.
-REJECT_FROM = 0.5
+REJECT_FROM = 0.3
 #: Words whose weight a task remembers.
 KNOWN_WORDS = 1 << 20
 
