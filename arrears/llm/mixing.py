@@ -130,9 +130,10 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", source_column: str
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it (see ``mix_copies``)."""
     keyed = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.col(text_column).alias("text"))
     keyed = keyed.withColumn("size", word_count()).drop("text")
-    decided = mix_copies(keyed.select("id", "source", "size")).filter("copies > 0").select("id", "source", "size", "copies")
-    same = keyed["id"].eqNullSafe(decided["id"]) & keyed["source"].eqNullSafe(decided["source"]) & (keyed["size"] == decided["size"])
-    return keyed.join(decided, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    decided = mix_copies(keyed.select("id", "source", "size")).filter("copies > 0")
+    decided = decided.select(F.col("id").alias("its_id"), F.col("source").alias("its_source"), F.col("size").alias("its_size"), "copies")
+    mixed = keyed.join(decided, F.expr("id <=> its_id and source <=> its_source and size = its_size"))
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

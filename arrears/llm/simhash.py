@@ -170,6 +170,19 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     return prints.join(grouped.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select("id", "fingerprint", "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of its near-duplicate group, with unchanged columns.
+
+    Rows that share an id count as one document, of which one row stays. Rows without an id cannot stand
+    for a group; they stay, one for each text, because nothing shows which document they are.
+    """
+    named = docs.filter(F.col(id_column).isNotNull())
+    groups = near_duplicate_groups(named, id_column, text_column)
+    first = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias(id_column))
+    kept = named.join(first, id_column, "left_semi").dropDuplicates([id_column])
+    return kept.select(*docs.columns).union(docs.filter(F.col(id_column).isNull()).dropDuplicates([text_column]))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document of the folder."""
     groups = near_duplicate_groups(documents(spark, folder))
