@@ -9,7 +9,8 @@ original; all others are repeats.
 Not every position has to be sorted. Anchors, the grams with the locally smallest identifier, are chosen
 so that each 100-byte string holds one, and equal strings hold the same. Sorting the anchors with their
 whole surroundings settles the inside of repeated passages. Only where equal anchors have different
-surroundings, at the edges of passages, are single positions sorted.
+surroundings, at the edges of passages, are single positions sorted: in the task that gathers the
+surroundings of an anchor, or in a shuffle of their own where an anchor has very many.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from arrears.llm.tables import documents, utf8
 from arrears.session import stored
@@ -34,6 +36,8 @@ BEFORE = REPEAT - GRAM
 CHUNK_BYTES = 1 << 18
 #: Positions that a task compares among themselves before they are shuffled.
 COMBINED = 1 << 20
+#: Different surroundings of one anchor that are sorted in one task.
+GATHERED = 1 << 13
 #: Stands for a null id, which so comes last.
 LAST_ID = (1 << 63) - 1
 
@@ -107,10 +111,13 @@ class Chunk:
         around = _join(self.before[at - BEFORE], self.string[at], 0)
         return {"bucket": self.gram[at], "refined": around, "id": self.ids[document], "at": start, "end": np.minimum(start + REPEAT, self.lengths[document])}
 
-    def strings(self, wanted: list[np.ndarray]) -> dict[str, np.ndarray]:
-        """The 100-byte strings around the wanted anchors, an array of anchors for each document."""
-        at = np.concatenate([s + np.asarray(w, np.int64) for s, w in zip(self.starts, wanted)])
-        at = np.unique((at[:, None] - np.arange(BEFORE + 1)).ravel())
+    def strings(self, around: list[np.ndarray] | None = None) -> dict[str, np.ndarray]:
+        """All 100-byte strings, or those around given anchors, an array of anchors for each document."""
+        if around is None:
+            at = np.arange(len(self.string))
+        else:
+            at = np.concatenate([s + np.asarray(a, np.int64) for s, a in zip(self.starts, around)])
+            at = np.unique((at[:, None] - np.arange(BEFORE + 1)).ravel())
         at = at[self._inside(REPEAT, len(self.string))[at]]
         document = np.searchsorted(self.starts, at, "right") - 1
         start = at - self.starts[document]
@@ -165,24 +172,78 @@ def _combined(found: list[dict[str, np.ndarray]], before: int) -> Iterator[pa.Re
         yield from spans
 
 
-def _positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of whole texts (``id, text``), or the strings around given anchors (``id, text, anchors``)."""
-    found, held, before = [], 0, BEFORE
+def _chunks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Row numbers of texts that can hold a repeat, in groups of about CHUNK_BYTES."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    rows = np.flatnonzero(sizes >= REPEAT)
+    return (part for part in np.split(rows, np.flatnonzero(np.diff(np.cumsum(sizes[rows]) // CHUNK_BYTES)) + 1) if len(part))
+
+
+def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of whole texts (``id, text``)."""
+    found, held = [], 0
     for batch in batches:
         ids, texts = batch.column(0).to_numpy(), batch.column(1)
-        wanted = batch.column(2) if batch.num_columns > 2 else None
-        before = BEFORE if wanted is None else 0
-        sizes = pc.binary_length(texts).to_numpy()
-        long_enough = np.flatnonzero(sizes >= REPEAT)
-        for part in np.split(long_enough, np.flatnonzero(np.diff(np.cumsum(sizes[long_enough].astype(np.int64)) // CHUNK_BYTES)) + 1):
-            if len(part):
-                chunk = Chunk(texts.take(pa.array(part)).to_pylist(), ids[part])
-                found.append(chunk.anchors() if wanted is None else chunk.strings(wanted.take(pa.array(part)).to_pylist()))
-                held += len(found[-1]["id"])
+        for part in _chunks(texts):
+            found.append(Chunk(texts.take(pa.array(part)).to_pylist(), ids[part]).anchors())
+            held += len(found[-1]["id"])
             if held >= COMBINED:
-                yield from _combined(found, before)
+                yield from _combined(found, BEFORE)
                 found, held = [], 0
-    yield from _combined(found, before)
+    yield from _combined(found, BEFORE)
+
+
+def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The surroundings of given anchors, from ``id, text, anchors``; an anchor is ``2 * place``, plus 1 if it has very many.
+
+    For these, the strings around them are given one by one.
+    """
+
+    def with_text(rows: pa.RecordBatch, texts: list[bytes | None]) -> pa.RecordBatch:
+        return rows.append_column("text", pa.array(texts, pa.binary()))
+
+    for batch in batches:
+        ids, texts = batch.column(0).to_numpy(), batch.column(1)
+        for part in _chunks(texts):
+            own = texts.take(pa.array(part)).to_pylist()
+            anchors = [np.asarray(a, np.int64) for a in batch.column(2).take(pa.array(part)).to_pylist()]
+            frequent = [a[a % 2 == 1] // 2 for a in anchors]
+            if any(map(len, frequent)):
+                for rows in _combined([Chunk(own, ids[part]).strings(frequent)], 0):
+                    yield with_text(rows, [None] * rows.num_rows)
+            rare = [a[a % 2 == 0] // 2 for a in anchors]
+            number, at = np.repeat(ids[part], [len(r) for r in rare]), np.concatenate(rare)
+            pairs = [(text, a) for text, r in zip(own, rare) for a in r.tolist()]
+            bucket = np.fromiter((xxh64_intdigest(text[a : a + GRAM]) for text, a in pairs), np.uint64, len(pairs))
+            around = [text[max(0, a - BEFORE) : a + REPEAT] for text, a in pairs]
+            yield with_text(_rows(INSPECT, bucket, bucket, number, np.maximum(at - BEFORE, 0), at), around)
+
+
+def _inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the strings in the surroundings of each anchor, which arrive together, and pass other rows on."""
+
+    def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, at = table.column("id").to_numpy(), table.column("at").to_numpy()
+        rows = Chunk(table.column("text").to_pylist(), np.arange(len(ids))).strings()
+        rows["at"] = rows["at"] + at[rows["id"]]
+        rows["end"], rows["id"] = rows["at"] + REPEAT, ids[rows["id"]]
+        order = np.lexsort((rows["at"], rows["id"], rows["refined"], rows["bucket"]))
+        yield from _compare({n: rows[n][order] for n in NAMES[:5]}, 0)[2]
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        inspected = pc.equal(batch.column(5), INSPECT)
+        yield batch.filter(pc.invert(inspected)).drop_columns(["text"])
+        waiting.append(batch.filter(inspected))
+        if sum(b.num_rows for b in waiting) >= GATHERED:
+            table = pa.Table.from_batches(waiting)
+            buckets = table.column("bucket").to_numpy()
+            cut = int(np.flatnonzero(buckets == buckets[-1])[0])
+            if cut:
+                yield from settled(table.slice(0, cut))
+                waiting = table.slice(cut).to_batches()
+    if any(b.num_rows for b in waiting):
+        yield from settled(pa.Table.from_batches(waiting))
 
 
 def _settle(before: int):
@@ -214,9 +275,8 @@ def _settle(before: int):
     return settle
 
 
-def _settled(positions: DataFrame, before: int) -> DataFrame:
-    ordered = positions.repartition("bucket").sortWithinPartitions("bucket", "refined", "id", "at")
-    return ordered.mapInArrow(_settle(before), POSITIONS)
+def _by_bucket(positions: DataFrame) -> DataFrame:
+    return positions.repartition("bucket").sortWithinPartitions("bucket", "refined", "id", "at")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -224,12 +284,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     A span is ``start * 2**32 + end``; spans of one document may overlap. Documents without any are left out.
     """
-    inside = stored(_settled(texts.mapInArrow(_positions, POSITIONS), BEFORE).select("id", "at", "end", "kind"))
-    anchors = inside.filter(F.col("kind") == INSPECT).groupBy("id").agg(F.collect_set("at").alias("anchors"))
-    strings = texts.join(anchors, "id").select("id", "text", "anchors").mapInArrow(_positions, POSITIONS)
-    edges = _settled(strings, 0).select("id", "at", "end", "kind")
-    span = F.shiftleft(F.col("at").cast("long"), 32) + F.col("end")
-    return inside.union(edges).filter(F.col("kind") == REMOVE).groupBy("id").agg(F.collect_set(span).alias("spans"))
+    spans = lambda rows: rows.filter(F.col("kind") == REMOVE).select("id", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("end")).alias("span"))
+    inside = stored(_by_bucket(texts.mapInArrow(_anchors, POSITIONS)).mapInArrow(_settle(BEFORE), POSITIONS))
+    inspected = inside.filter(F.col("kind") == INSPECT).select("bucket", "id", "at")
+    frequent = inspected.groupBy("bucket").count().filter(F.col("count") > GATHERED).select("bucket", F.lit(1).alias("many"))
+    anchor = 2 * F.col("at") + F.coalesce("many", F.lit(0))
+    anchors = inspected.join(frequent, "bucket", "left").groupBy("id").agg(F.collect_set(anchor).alias("anchors"))
+    around = texts.join(anchors, "id").select("id", "text", "anchors").mapInArrow(_surroundings, f"{POSITIONS}, text binary")
+    edges = _by_bucket(around).mapInArrow(_inspect, POSITIONS).mapInArrow(_settle(0), POSITIONS)
+    return stored(spans(inside).union(spans(edges)).groupBy("id").agg(F.collect_set("span").alias("spans")))
 
 
 def span_table(spans: Iterable[int] | None) -> list[tuple[int, int]]:
