@@ -54,6 +54,12 @@ def stored(df: DataFrame) -> DataFrame:
     For a result read more than once in one job (a scalar bound and the rows
     it applies to, or the passes of an iterative fit): it is computed once,
     and a lost executor recovers from the stored copy.
+
+    Spark deletes the shuffle files of finished steps once the driver's garbage collector has
+    found their plans unused, so a collection is asked for here: a job of many steps then takes
+    the disk of its largest step, not of all of them.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    copy = df.checkpoint(eager=True)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return copy
