@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from arrears.llm.tables import documents, read
 
 #: Most labelled rows in the fit; a third of them at most are toxic ones. They are drawn by a hash of the id.
-SAMPLE_ROWS = 9000
+SAMPLE_ROWS = 6000
 #: Features kept for the fit, those that tell toxic texts from others best.
 MOST_FEATURES = 4096
 #: First letters of a word that are features besides the word itself.
@@ -130,12 +130,16 @@ def fit_severity(sample: DataFrame) -> SeverityModel:
     toxic = rows["toxic"].to_numpy(np.int64)
     if not len(rows) or toxic.min() == toxic.max():
         return SeverityModel({}, ())
-    lists = [np.frombuffer(f, np.uint32) for f in rows["features"]]
-    row, feature = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate(lists)
-    names, column = np.unique(feature, return_inverse=True)
-    seen = np.unique(row * len(names) + column)
-    has = np.bincount(seen % len(names), minlength=len(names))
-    has_toxic = np.bincount(seen % len(names), toxic[seen // len(names)], len(names))
+    lists = [np.frombuffer(f, np.uint32) for f in rows.pop("features")]
+    row, feature = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists]), np.concatenate(lists)
+    names = np.unique(feature)
+    column = np.searchsorted(names, feature).astype(np.int32)
+    has, has_toxic = np.zeros(len(names)), np.zeros(len(names))
+    for features, is_toxic in zip(lists, toxic):
+        own = np.searchsorted(names, np.unique(features))
+        has[own] += 1
+        has_toxic[own] += is_toxic
+    del lists, feature
     n, n_toxic = len(rows), toxic.sum()
     expected = has * n_toxic / n
     strength = (has_toxic - expected) / np.sqrt(np.maximum(expected * (1 - has / n), 1e-9))
