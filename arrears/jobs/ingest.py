@@ -22,25 +22,30 @@ from arrears.sources.raw import RawExport
 from arrears.sources.sink import write_table, write_tables
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The table ``name`` under the session's output folder, replaced by ``df`` and read back."""
+    return df.sparkSession.read.parquet(write_table(df, output_root(df.sparkSession), name))
+
+
 def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Typed payment table: one row per exported line, unusable text as null."""
-    return I.ingest_payments(RawExport(spark, root).payment_rows)
+    """Write the typed payment table: one row per exported line, unusable text as null."""
+    return _written(I.ingest_payments(RawExport(spark, root).payment_rows), "payments")
 
 
 def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Long ledger: one row per account and month with opening, accrued and paid."""
-    return I.ingest_ledger(RawExport(spark, root).ledger_sheet)
+    """Write the long ledger: one row per account and month with opening, accrued and paid."""
+    return _written(I.ingest_ledger(RawExport(spark, root).ledger_sheet), "ledger")
 
 
 def ingest_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Account flags as 0/1 doubles, one row per account."""
-    return I.ingest_accounts(RawExport(spark, root).acct_flags)
+    """Write the account flags as 0/1 doubles, one row per account."""
+    return _written(I.ingest_accounts(RawExport(spark, root).acct_flags), "accounts")
 
 
 def ingest_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Action log of the sheets in the manifest, with catalog code, name and stage."""
+    """Write the action log of the sheets in the manifest, with catalog code, name and stage."""
     raw = RawExport(spark, root)
-    return I.ingest_actions(raw.action_rows, raw.action_limits, raw.action_catalog)
+    return _written(I.ingest_actions(raw.action_rows, raw.action_limits, raw.action_catalog), "actions")
 
 
 def encode_flags_model(spark: SparkSession, root: str) -> DataFrame:
@@ -55,13 +60,13 @@ def money_parse_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw payment lines set aside, with the first reason they cannot be used."""
-    return Q.payment_quarantine(RawExport(spark, root).payment_rows)
+    """Write the raw payment lines set aside, with the first reason they cannot be used, as a table of their own."""
+    return spark.read.parquet(write_payment_quarantine(spark, root))
 
 
 def write_payment_quarantine(spark: SparkSession, root: str, out: str | None = None) -> str:
     """Write the quarantined payment lines as the table ``payment_quarantine``; returns its path."""
-    return write_table(payment_quarantine(spark, root), out or output_root(spark), "payment_quarantine")
+    return write_table(Q.payment_quarantine(RawExport(spark, root).payment_rows), out or output_root(spark), "payment_quarantine")
 
 
 def write_clean_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:

@@ -66,7 +66,7 @@ def action_features_snapshot(spark: SparkSession, root: str, d: _dt.date = D, k:
 
     t = CleanTables.read(spark, root)
     # At most one prior per catalog action: bounded, read to the driver.
-    rows = E.action_success_prior(t.ledger, t.payments, t.actions, h).limit(len(t.codes) + 1).collect()
+    rows = E.action_success_prior(t.ledger, t.payments, t.actions, h).collect()
     priors = {r["action"]: float(r["prior"]) for r in rows}
     return P.action_features_snapshot(t.ledger, t.payments, t.actions, t.codes, priors, d, k, h)
 

@@ -167,7 +167,9 @@ def anchor_features(ledger: DataFrame, anchors: DataFrame, k: int = S.DEFAULT_LO
     accr_adj = F.greatest(accr_sum - last_accr, F.lit(0)).cast("double")
     rows_12 = F.count(real_only(F.lit(1))).over(frame(-11, 0))
     paid_12 = F.count(real_only(F.when(F.col("paid") > 0, 1))).over(frame(-11, 0))
-    avg_accr = F.avg(F.col("accrued").cast("double")).over(frame(-3, -1))
+    # The exact decimal sum decides the sign: accruals that cancel out are 0, not a rounding rest.
+    accr_3 = F.sum("accrued").over(frame(-3, -1))
+    avg_accr = accr_3.cast("double") / F.count("accrued").over(frame(-3, -1))
     eb_latest = F.last("end_balance", ignorenulls=True).over(upto)
     eb_double = F.col("end_balance").cast("double")
     pos_double = F.col("pos").cast("double")
@@ -192,7 +194,7 @@ def anchor_features(ledger: DataFrame, anchors: DataFrame, k: int = S.DEFAULT_LO
         F.when(accr_adj > 0, paid_adj / accr_adj).otherwise(F.lit(1.0)).alias("payment_accrual_ratio_lagged"),
         F.coalesce(F.regr_slope(eb_double, pos_double).over(last_window), F.lit(0.0)).alias("balance_trend_recent"),
         F.coalesce(-F.regr_slope(eb_double, pos_double).over(upto), F.lit(0.0)).alias("balance_trend_history"),
-        F.when(avg_accr > 0, eb_latest.cast("double") / avg_accr.cast("double"))
+        F.when(accr_3 > 0, eb_latest.cast("double") / avg_accr)
         .otherwise(eb_latest.cast("double"))
         .alias("debt_to_avg_accrual"),
     )

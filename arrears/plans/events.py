@@ -247,11 +247,9 @@ def filled_success_rates(flags: DataFrame, priors: DataFrame, codes: Sequence[Ca
     """Response flags with each gap filled by the action's prior, or 0 without one.
 
     The prior table has at most one row per catalog action, so it is read to
-    the driver (checked against the catalog size) and applied as literals.
+    the driver and applied as literals.
     """
-    rows = priors.select("action", "prior").limit(len(codes) + 1).collect()
-    if len(rows) > len(codes) + 1:
-        raise ValueError("more priors than catalog actions")
+    rows = priors.select("action", "prior").collect()
     return A.fill_with_priors(flags, {r["action"]: float(r["prior"]) for r in rows}, codes)
 
 
