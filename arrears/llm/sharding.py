@@ -47,7 +47,7 @@ def byte_balanced_shards(rows: DataFrame, order_by: str, size: str, n_shards: in
         .select(
             "row",
             (F.col("rows_before") + F.col("nth")).alias("nth"),
-            F.coalesce(F.least(F.lit(n_shards - 1), F.expr(f"middle_twice * {n_shards} div (2 * total)")), F.lit(0)).cast("int").alias("shard"),
+            F.coalesce(F.least(F.lit(n_shards - 1), F.expr(f"middle_twice * {n_shards} div greatest(2 * total, 1)")), F.lit(0)).cast("int").alias("shard"),
         )
     )
     placed = stored(placed)
