@@ -213,7 +213,7 @@ REPAYMENT_TARGET_EVENTS_SQL = f"WITH {_ALL}, {_EVENT_DEBT} SELECT * FROM targets
 DEBT_AT_ACTION_SQL = f"""WITH {_ALL}, {_DEBT_AT_ACTION}
 SELECT account_id, action_date, code, debt_at_action, paid_after, success FROM successes"""
 
-ACTION_SUCCESS_PRIOR_SQL = f"WITH {_ALL}, {_DEBT_AT_ACTION} SELECT * FROM priors ORDER BY prior DESC"
+ACTION_SUCCESS_PRIOR_SQL = f"WITH {_ALL}, {_DEBT_AT_ACTION} SELECT * FROM priors ORDER BY prior DESC, action"
 
 _SINCE = ", ".join(
     f"CAST(coalesce(k.as_of - max(a.action_date) FILTER (WHERE a.code = {c}), {S.NEVER_USED_DAYS}) AS INTEGER) AS days_since_{a}"

@@ -95,7 +95,8 @@ SELECT account_id, current_debt, coalesce(current_debt > 0, false) AS in_debt,
 FROM f"""
 
 DEBT_VALUE_COUNTS_SQL = f"""WITH f AS ({DEBT_FEATURES_SNAPSHOT_SQL})
-SELECT current_debt, count(*) AS n FROM f WHERE current_debt IS NOT NULL GROUP BY current_debt"""
+SELECT current_debt, count(*) AS n FROM f WHERE current_debt IS NOT NULL GROUP BY current_debt
+ORDER BY n DESC, current_debt"""
 
 _HISTORY = f"""{LEDGER_CTE}, {PAYMENTS_CTE}, {ACTIONS_CTE},
 visible AS (SELECT * FROM status WHERE period < {_D}),

@@ -135,7 +135,11 @@ def repayment_target_events(
     ledger: DataFrame, payments: DataFrame, actions: DataFrame, h: int = S.DEFAULT_HORIZON_DAYS
 ) -> DataFrame:
     """Share of the debt on each action day repaid within h days, clipped to [0, 1]."""
-    keys = event_keys(actions)
+    return repayment_target_on(ledger, payments, event_keys(actions), h)
+
+
+def repayment_target_on(ledger: DataFrame, payments: DataFrame, keys: DataFrame, h: int = S.DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """The same share for any distinct (account_id, as_of) keys."""
     debt = current_debt_events(payments, event_ledger_features(ledger, keys))
     paid = payments_in_horizon(payments, keys, h)
     joined = debt.join(paid, ["account_id", "as_of"])
