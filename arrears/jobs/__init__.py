@@ -8,9 +8,11 @@ Modules group the jobs by subject: ``ingest`` (clean tables and audits),
 ``ledger`` (month-end balances and ledger windows), ``payments`` (payment and
 clearance features), ``events`` (features as of each action date),
 ``snapshot`` (features of all accounts as of one date), ``datasets``
-(training, scoring and control panels), ``models`` (the repayment model and
-the uplift learner) and ``decisions`` (expected recovery, profit, assignment,
-explanations and evaluation).
+(training, scoring and control panels), ``models`` (the repayment model),
+``campaigns`` (learnt effects of the actions and the plan that follows),
+``receivables`` (aged debt, reconciliation, results and settlements) and
+``decisions`` (expected recovery, profit, assignment, explanations and
+evaluation).
 
 Beside the jobs, constants ending in ``_SQL`` state the same results in plain
 SQL over the raw tables, written from the definitions rather than from the

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from arrears import schema as S
 from arrears.catalog import CatalogAction
 from arrears.operators.payments import dated_payments
-from arrears.operators.timeline import asof
+from arrears.operators.timeline import asof, day_number
 
 
 def dated_actions(actions: DataFrame) -> DataFrame:
@@ -130,21 +130,16 @@ def interval_sums(
 def first_response_days(actions: DataFrame, payments: DataFrame, h: int) -> DataFrame:
     """Per (account_id, code), the earliest day on which some use got a payment within h days.
 
-    For each use (account, day, code) the next payment day on or after it is
-    found by a forward as-of lookup; it is a response when it falls within h
-    days. Payments of any amount count.
+    Payment days and uses form one sorted timeline per account; a use looks
+    ``h`` days ahead on it, no further. Payments of any amount count.
     """
     pay_days = dated_payments(payments).select("account_id", F.col("pay_date").alias("pay_day")).distinct()
     uses = dated_actions(actions).select("account_id", "code", "action_date").distinct()
-    nxt = asof(
-        pay_days.withColumn("t", F.col("pay_day")),
-        uses,
-        value_time="t",
-        probe_time="action_date",
-        firsts_after=["pay_day"],
-    )
-    response = F.when(F.datediff("next_pay_day", "action_date") <= h, F.col("next_pay_day"))
-    return nxt.groupBy("account_id", "code").agg(F.min(response).alias("first_response"))
+    timeline = uses.unionByName(pay_days, allowMissingColumns=True)
+    timeline = timeline.withColumn("day", day_number(F.coalesce("action_date", "pay_day")))
+    ahead = Window.partitionBy("account_id").orderBy("day").rangeBetween(0, h)
+    answered = timeline.withColumn("response", F.min("pay_day").over(ahead)).filter(F.col("action_date").isNotNull())
+    return answered.groupBy("account_id", "code").agg(F.min("response").alias("first_response"))
 
 
 def response_flags(keys: DataFrame, responses: DataFrame, codes: Sequence[CatalogAction]) -> DataFrame:

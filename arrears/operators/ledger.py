@@ -30,8 +30,9 @@ from arrears.sources.ingest import ledger_cells, ledger_months
 
 
 def sheet_cell_columns(sheet: DataFrame) -> list[str]:
-    """Names of the start, accr and paid cells of every month of a wide sheet."""
-    return [f"m{y}_{m}_{metric}" for y, m in ledger_months(sheet) for metric in S.LEDGER_METRICS]
+    """Names of the start, accr and paid cells that a wide sheet has, month by month."""
+    names = [f"m{y}_{m}_{metric}" for y, m in ledger_months(sheet) for metric in S.LEDGER_METRICS]
+    return [n for n in names if n in sheet.columns]
 
 
 def complete_rows(sheet: DataFrame) -> Column:
@@ -59,8 +60,11 @@ def monthly_debtors(sheet: DataFrame) -> DataFrame:
 
 
 def active_accounts(sheet: DataFrame) -> DataFrame:
-    """Accounts with a non-zero ledger cell on some sheet row; null or unreadable cells count as non-zero."""
-    cells = ledger_cells(sheet.filter(F.col("account_id").isNotNull()))
+    """Accounts with a non-zero ledger cell on some sheet row; null or unreadable cells count as non-zero.
+
+    A column that the sheet lacks says nothing about an account and is left out.
+    """
+    cells = ledger_cells(sheet.filter(F.col("account_id").isNotNull()), absent="0")
     nonzero = reduce(lambda a, b: a | b, [F.coalesce(F.col(m) != 0, F.lit(True)) for m in S.LEDGER_METRICS.values()])
     return (
         cells.groupBy("account_id")

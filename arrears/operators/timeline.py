@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,18 +24,16 @@ def asof(
     probe_time: str,
     sums: Sequence[str] = (),
     lasts: Sequence[str] = (),
-    firsts_after: Sequence[str] = (),
     by: str = "account_id",
 ) -> DataFrame:
     """Attach to every probe row timeline aggregates of the value rows of its account.
 
     * ``sums``: running sum of the column over values dated on or before the probe (0 if none).
     * ``lasts``: latest non-null value of the column dated on or before the probe.
-    * ``firsts_after``: earliest non-null value of the column dated on or after the probe.
 
-    Values on the probe's own date count in all three. Probe columns are kept.
+    Values on the probe's own date count in both. Probe columns are kept.
     """
-    value_cols = list(dict.fromkeys([*sums, *lasts, *firsts_after]))
+    value_cols = list(dict.fromkeys([*sums, *lasts]))
     probe_cols = [c for c in probes.columns if c != by]
     v = values.select(
         F.col(by),
@@ -54,25 +52,18 @@ def asof(
     timeline = v.unionByName(p)
     ordered = Window.partitionBy(by).orderBy("_t", "_kind")
     before = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Values precede probes on the same day in ``ordered``; looking forward, the
-    # probe must come first, so order the probe kind before values.
-    forward = Window.partitionBy(by).orderBy(F.col("_t"), F.col("_kind").desc()).rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
-    )
     aggs = {}
     for c in sums:
         aggs[f"sum_{c}"] = F.coalesce(F.sum(c).over(before), F.lit(0))
     for c in lasts:
         aggs[f"last_{c}"] = F.last(c, ignorenulls=True).over(before)
-    for c in firsts_after:
-        aggs[f"next_{c}"] = F.first(c, ignorenulls=True).over(forward)
     out = timeline.withColumns(aggs).filter(F.col("_kind") == 1)
     return out.select(by, *probe_cols, *aggs.keys())
 
 
-def day_number(date: str) -> "F.Column":
+def day_number(date: str | Column) -> Column:
     """Days since 1970-01-01, the ordering key of range frames in days."""
-    return F.unix_date(F.col(date))
+    return F.unix_date(date)
 
 
 def window_sums(

@@ -185,8 +185,11 @@ def action_response_weighted(
     known = payments.filter(
         F.col("account_id").isNotNull() & F.col("pay_date").isNotNull() & F.col("amount").isNotNull()
     )
+    # The debt reaches the lines through the account's payment days: joined on account and day, the
+    # lines of a busy account spread over its days instead of meeting in one task.
+    debt_by_day = daily_payments(known).select("account_id", "pay_date").join(debt, "account_id")
     capped = (
-        known.join(debt, "account_id")
+        known.join(debt_by_day, ["account_id", "pay_date"])
         .withColumn("share", capped_share(F.col("amount"), F.col("current_debt")))
         .groupBy("account_id", "pay_date")
         .agg(F.sum("share").alias("share"))

@@ -4,7 +4,10 @@ Every feature job starts from the same four clean tables (payments, ledger,
 actions, accounts) and the list of active accounts. Building them means parsing every text cell and
 reshaping the wide sheet, so they are built once per load and written under
 the session's shared checkpoint folder, in a folder named by a fingerprint
-of the raw files (path, size and modification time of every file). A later
+of the raw files (path, size and modification time of every file) and of the
+parsing rules' version. Each build has a folder of its own there and counts
+once its marker is written, so jobs that start together never disturb each
+other: later jobs read the first complete build by name. A later
 job on the same, unchanged load reads the Parquet tables; a changed export
 gets a new fingerprint and is built afresh. This also cuts the lineage: a
 lost executor recomputes from the clean tables, not from the raw text.
@@ -13,6 +16,7 @@ lost executor recomputes from the clean tables, not from the raw text.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +28,8 @@ from arrears.sources.raw import RAW_TABLES, RawExport
 from arrears.sources.sink import write_tables
 
 CLEAN_TABLES = ("payments", "ledger", "actions", "accounts", "active")
+#: Part of the key of the stored tables: raise it whenever the parsing rules change.
+PARSER_VERSION = 2
 _DONE_MARKER = "_COMPLETE"
 # Folders already built or found in this process, by (checkpoint root, fingerprint).
 _known: dict[tuple[str, str], str] = {}
@@ -37,7 +43,7 @@ def raw_fingerprint(spark: SparkSession, root: str) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha256()
     # The stored layout is part of the key: a new set of clean tables is built afresh.
-    h.update(",".join(CLEAN_TABLES).encode())
+    h.update(f"{PARSER_VERSION}:{','.join(CLEAN_TABLES)}".encode())
     for name in RAW_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
@@ -77,9 +83,10 @@ class CleanTables:
         key = raw_fingerprint(spark, root)
         folder = _known.get((base, key))
         if folder is None:
-            folder = f"{base}/arrears-clean/{key}"
-            if not _exists(spark, f"{folder}/{_DONE_MARKER}"):
-                lazy = cls(raw)
+            builds = f"{base}/arrears-clean/{key}"
+            folder = _complete_build(spark, builds)
+            if folder is None:
+                lazy, folder = cls(raw), f"{builds}/{uuid.uuid4().hex}"
                 write_tables({name: getattr(lazy, name) for name in CLEAN_TABLES}, folder)
                 _touch(spark, f"{folder}/{_DONE_MARKER}")
             _known[(base, key)] = folder
@@ -150,9 +157,11 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _path(spark, path)
-    return bool(fs.exists(p))
+def _complete_build(spark: SparkSession, builds: str) -> str | None:
+    """The first folder under ``builds``, by name, whose tables are all written."""
+    fs, p = _path(spark, f"{builds}/*/{_DONE_MARKER}")
+    found = sorted(str(status.getPath().getParent()) for status in fs.globStatus(p) or [])
+    return found[0] if found else None
 
 
 def _touch(spark: SparkSession, path: str) -> None:

@@ -40,13 +40,13 @@ def ledger_months(sheet: DataFrame) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def ledger_cells(sheet: DataFrame, parse=parse_money) -> DataFrame:
+def ledger_cells(sheet: DataFrame, parse=parse_money, absent: str | None = None) -> DataFrame:
     """One row per sheet row and month: account_id, period and the three parsed cells.
 
     The wide row is turned into month rows of raw text with ``inline`` inside
     the scan stage (no shuffle), and each metric is then parsed by one
     expression, so the plan stays small however many months the sheet has. A
-    metric column missing from the sheet reads as null.
+    metric column missing from the sheet reads as the text ``absent``.
     """
     structs = []
     present = set(sheet.columns)
@@ -54,7 +54,7 @@ def ledger_cells(sheet: DataFrame, parse=parse_money) -> DataFrame:
         fields = [F.make_date(F.lit(year), F.lit(month), F.lit(1)).alias("period")]
         for metric, clean in S.LEDGER_METRICS.items():
             name = f"m{year}_{month}_{metric}"
-            raw = F.col(name) if name in present else F.lit(None).cast("string")
+            raw = F.col(name) if name in present else F.lit(absent).cast("string")
             fields.append(raw.alias(clean))
         structs.append(F.struct(*fields))
     months = sheet.select("account_id", F.inline(F.array(*structs)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears import schema as S
 
@@ -68,9 +69,14 @@ class RawExport:
 
 
 def read_payments_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a payment export in delimited text (header, ``;`` separator) as all-text columns.
+    """Read a payment export in delimited text (header, ``;`` separator) in the layout of ``payment_rows``.
 
-    The result has the layout of ``payment_rows`` and goes through the same
-    ingest as the Parquet export.
+    Columns are found by their names in the header, in any order; one that is
+    missing reads as null, others are left out. All files of one export share
+    their header. The result goes through the same ingest as the Parquet export.
     """
-    return spark.read.csv(path, sep=sep, header=True, schema=S.PAYMENT_ROWS, encoding="UTF-8")
+    text = spark.read.csv(path, sep=sep, header=True, encoding="UTF-8")
+    known = {c.strip(): c for c in text.columns}
+    return text.select(
+        *[(F.col(f"`{known[f.name]}`") if f.name in known else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in S.PAYMENT_ROWS]
+    )

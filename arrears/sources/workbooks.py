@@ -18,6 +18,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +38,9 @@ CELLS = T.StructType(
     ]
 )
 
+#: Cells handed to Spark at a time while a workbook is read.
+CELLS_AT_ONCE = 50_000
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
@@ -54,7 +58,10 @@ def _text(node) -> str:
 
 
 def workbook_cells(content: bytes) -> Iterator[tuple[str, int, int, str | None, bool]]:
-    """(sheet name, row, column, text, stored as a number) of every cell with a value in one .xlsx workbook."""
+    """(sheet name, row, column, text, stored as a number) of every cell with a value on a workbook's first sheet.
+
+    The exports keep their table there; further sheets hold notes.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
@@ -66,7 +73,7 @@ def workbook_cells(content: bytes) -> Iterator[tuple[str, int, int, str | None,
                 target = rel.get("Target", "")
                 targets[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
         book = ET.fromstring(z.read("xl/workbook.xml"))
-        for sheet in book.find("m:sheets", _NS):
+        for sheet in list(book.find("m:sheets", _NS))[:1]:
             part = targets.get(sheet.get(_REL))
             if part not in names:
                 continue
@@ -91,10 +98,10 @@ def workbook_cells(content: bytes) -> Iterator[tuple[str, int, int, str | None,
 
 def _cells_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            out.extend((path, *c) for c in workbook_cells(bytes(content)))
-        yield pd.DataFrame(out, columns=CELLS.fieldNames())
+            cells = workbook_cells(bytes(content))
+            while piece := [(path, *c) for c in islice(cells, CELLS_AT_ONCE)]:
+                yield pd.DataFrame(piece, columns=CELLS.fieldNames())
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:

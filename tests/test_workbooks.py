@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
@@ -106,3 +107,19 @@ def test_account_workbook(spark):
     flags = ingest.ingest_accounts(workbooks.acct_flags_from_cells(workbooks.read_cells(spark, folder), headers)).collect()
     assert len(flags) == 1 and flags[0].has_phone == 1.0 and flags[0].urban == 0.0
     assert os.path.exists(folder)
+
+
+def test_only_the_first_sheet_is_read():
+    # Made-up workbook: a table on the first sheet, a note on the second.
+    def sheet(text):
+        return f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>{text}</t></is></c></row></sheetData></worksheet>'
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        listed = "".join(f'<sheet name="S{i}" sheetId="{i}" r:id="rId{i}"/>' for i in (1, 2))
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELS}"><sheets>{listed}</sheets></workbook>')
+        targets = "".join(f'<Relationship Id="rId{i}" Type="worksheet" Target="worksheets/sheet{i}.xml"/>' for i in (1, 2))
+        z.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
+        z.writestr("xl/worksheets/sheet1.xml", sheet("table"))
+        z.writestr("xl/worksheets/sheet2.xml", sheet("note"))
+    assert list(workbooks.workbook_cells(buffer.getvalue())) == [("S1", 1, 1, "table", False)]
