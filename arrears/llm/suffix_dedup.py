@@ -38,8 +38,6 @@ CHUNK_BYTES = 1 << 18
 COMBINED = 1 << 20
 #: Different surroundings of one anchor that are sorted in one task.
 GATHERED = 1 << 13
-#: Stands for a null id, which so comes last.
-LAST_ID = (1 << 63) - 1
 
 _BYTES = np.random.default_rng(11).integers(1, 1 << 64, 257, np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -162,11 +160,15 @@ def _compare(rows: dict[str, np.ndarray], before: int) -> tuple[np.ndarray, np.n
 
 
 def _combined(found: list[dict[str, np.ndarray]], before: int) -> Iterator[pa.RecordBatch]:
-    """Of equal rows in one task only the first goes on to be compared with other tasks."""
+    """Of equal rows in one task only the first goes on to be compared with other tasks.
+
+    Columns are taken out of ``found`` one by one, so that the rows are never in memory twice.
+    """
     if found:
-        rows = {n: np.concatenate([f[n] for f in found]) for n in NAMES[:5]}
+        rows = {n: np.concatenate([f.pop(n) for f in found]) for n in NAMES[:5]}
         order = np.lexsort((rows["at"], rows["id"], rows["refined"], rows["bucket"]))
-        rows = {n: c[order] for n, c in rows.items()}
+        for n in NAMES[:5]:
+            rows[n] = rows[n][order]
         _, original, spans = _compare(rows, before)
         yield _rows(COMPARE, *(c[original] for c in rows.values()))
         yield from spans
@@ -280,7 +282,7 @@ def _by_bucket(positions: DataFrame) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``id, spans`` of the bytes to remove, from rows of ``id`` (whole numbers, never null) and ``text`` (bytes).
+    """``id, spans`` of the bytes to remove, from rows of ``id`` (whole numbers, one for each row) and ``text`` (bytes).
 
     A span is ``start * 2**32 + end``; spans of one document may overlap. Documents without any are left out.
     """
@@ -319,20 +321,35 @@ def whole_characters(text: bytes, removed: list[tuple[int, int]]) -> list[tuple[
     return inner
 
 
+def _numbered(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc`` (the row) and ``id``, a whole number that no other row has, ascending with the id column (null last).
+
+    Ids that are such numbers already are taken as they are. Otherwise the rows are numbered by id, then by a
+    hash of the text, equal ones in any order, and stored, so that every later step sees the same numbers.
+    """
+    own = F.col(id_column).cast("long")
+    rows = docs.select(F.struct("*").alias("doc"), own.alias("id"))
+    if docs.groupBy(own.alias("id")).agg(F.count("*").alias("n")).filter("id is null or n > 1").isEmpty():
+        return rows
+    # The last sort column deals very many equal rows to several tasks.
+    tied = rows.withColumn("tie", F.monotonically_increasing_id())
+    ordered = tied.orderBy(F.col("id").asc_nulls_last(), F.xxhash64(utf8(F.col("doc")[text_column])), "tie")
+    return stored(ordered.select("doc", F.monotonically_increasing_id().alias("id")))
+
+
 def _with_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``doc`` (the row), ``text`` (bytes) and ``spans`` (null where nothing repeats)."""
-    number = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
-    spans = repeated_spans(docs.select(number.alias("id"), utf8(F.col(text_column)).alias("text")))
-    rows = docs.select(F.struct("*").alias("doc"), number.alias("id"))
-    return rows.join(spans, "id", "left").select("doc", utf8(F.col("doc")[text_column]).alias("text"), "spans")
+    rows, text = _numbered(docs, id_column, text_column), utf8(F.col("doc")[text_column]).alias("text")
+    return rows.join(repeated_spans(rows.select("id", text)), "id", "left").select("doc", text, "spans")
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with every repeated passage cut out of the text, which keeps its first place.
 
     First is the place in the document of the smallest id (null last), then the earliest. A character that
-    a passage covers only in part stays. Rows that share an id count as one document read repeatedly, so
-    they lose nothing to each other at equal places. Null, empty and short texts are unchanged.
+    a passage covers only in part stays. Rows that share an id, or have none, are documents of their own, in
+    the order of a hash of their texts; of equal ones, one keeps its text. Null, empty and short texts are
+    unchanged.
     """
 
     @F.pandas_udf("string")

@@ -97,6 +97,20 @@ def test_repeated_passages_match_brute_force(docs, no_docs, texts, gathered, mon
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_repeats_are_cut_from_their_own_row_where_ids_are_null_or_shared(spark):
+    def numbers(first, last):
+        return " ".join(map(str, range(first, last)))
+
+    shared, other = numbers(5000, 5060), numbers(6000, 6060)
+    null = [f"{numbers(1000, 1400)} {shared}", f"{shared} {numbers(2000, 2040)}", numbers(3000, 3400), numbers(3000, 3400), "short", "short"]
+    same = [f"{numbers(4000, 4400)} {other}", other, f"{numbers(7000, 7100)} {shared}"]
+    rows = spark.createDataFrame([(None, t) for t in null] + [(5, t) for t in same] + [(6, numbers(8000, 8100))], "doc_id bigint, text string")
+    in_order = rows.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64(F.col("text").cast("binary"))).collect()
+    kept = _brute_spans({i: r.text for i, r in enumerate(in_order)})
+    want = sorted((str(r.doc_id), kept[i].decode()) for i, r in enumerate(in_order))
+    assert sorted((str(r.doc_id), r.text) for r in suffix_dedup.remove_repeats(rows.repartition(3)).collect()) == want
+
+
 def test_mix_meets_its_targets(spark, docs, no_docs):
     rows = spark.range(4000).select("id", F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 == 0, None).otherwise(F.concat(F.lit("s"), F.col("id") % 5)).alias("source"), (F.col("id") % 97).alias("size"))
     mixed = mixing.mix_copies(rows)
