@@ -156,6 +156,14 @@ def linked_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> Data
     return keyed.repartition("key").sortWithinPartitions("key", "fingerprint").mapInArrow(_link_batches(most_bits), "a bigint, b bigint")
 
 
+def _components(prints: DataFrame, most_bits: int) -> DataFrame:
+    """``fingerprint, component, first``, from rows of ``fingerprint`` and ``key``; ``first`` is the smallest key of the component."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("least")))
+    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    return grouped.join(grouped.groupBy("component").agg(F.min("least").alias("first")), "component").select("fingerprint", "component", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """``id, fingerprint, component_id`` for every row: the smallest id reachable over links, its own included.
 
@@ -163,24 +171,20 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     smallest, except where a group has no other; repeated rows are kept; an empty table gives an empty result.
     """
     prints = stored(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")))
-    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    return prints.join(grouped.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select("id", "fingerprint", "component_id")
+    groups = _components(prints.withColumnRenamed("id", "key"), most_bits).select("fingerprint", F.col("first").alias("component_id"))
+    return prints.join(groups, "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group, with unchanged columns.
+    """One row of ``docs`` for each group of near duplicates, with unchanged columns.
 
-    Rows that share an id count as one document, of which one row stays. Rows without an id cannot stand
-    for a group; they stay, one for each text, because nothing shows which document they are.
+    It is the one with the smallest id (null last), then the smallest digest of the text. Ids decide nothing
+    else: rows without one are searched like all others, and different texts that share one both stay.
     """
-    named = docs.filter(F.col(id_column).isNotNull())
-    groups = near_duplicate_groups(named, id_column, text_column)
-    first = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias(id_column))
-    kept = named.join(first, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.select(*docs.columns).union(docs.filter(F.col(id_column).isNull()).dropDuplicates([text_column]))
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.md5(utf8(F.col(text_column))).alias("digest"))
+    first = _components(docs.select(fingerprint(F.col(text_column)).alias("fingerprint"), key.alias("key")), MOST_BITS).select(F.col("first").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,16 @@ def test_near_duplicate_groups_match_brute_force(docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_ids_do_not_decide_which_near_duplicates_are_dropped(spark, texts):
+    from tests.llm.conftest import prose
+
+    apart = [prose(seed, 200) for seed in (31, 32, 33, 34, 35)]
+    rows = [(None, texts[1]), (None, texts[3]), (9, texts[3]), (5, apart[0]), (5, apart[1]), (5, apart[1])]
+    rows += [(None, apart[2]), (None, apart[2]), (None, apart[3]), (None, f"{apart[4]} "), (None, apart[4])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert sorted((str(r.doc_id), r.text.strip()) for r in kept) == sorted([("9", texts[3]), ("5", apart[0]), ("5", apart[1]), *(("None", t) for t in apart[2:])])
+
+
 def test_links_in_a_large_group_are_complete():
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**64, 4, np.uint64)
