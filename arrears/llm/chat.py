@@ -66,12 +66,13 @@ def format_conversations(
     window keep to ``window_tokens`` unless a single turn is longer than half of what the history leaves.
 
     Turns are ordered by number, null last, ties by role and text. Null roles and texts count as empty;
-    rows without a conversation id are left out; repeated rows are turns of their own; an empty table gives
-    an empty result. Other columns are not read.
+    rows without a conversation id make one conversation, whose id is null; repeated rows are turns of their
+    own; an empty table gives an empty result. Other columns are not read.
     """
     clean = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     number = F.coalesce(F.col(turn).cast("long"), F.lit((1 << 62)))
-    turns = rows.filter(F.col(conversation).isNotNull()).select(F.col(conversation).alias("conversation"), number.alias("turn"), clean(role).alias("role"), clean(text).alias("text"))
+    # Inside a struct a null id equals itself, in joins too.
+    turns = rows.select(F.struct(F.col(conversation).alias("id")).alias("conversation"), number.alias("turn"), clean(role).alias("role"), clean(text).alias("text"))
     turns = _with_running_sums(turns.withColumn("tokens", token_estimate("text") + MARK_TOKENS))
     turns = turns.withColumn("window", F.floor(F.col("before") / max(1, (window_tokens - history_tokens) // 2)))
     turns = turns.withColumn("opening", (F.col("role") == "system") & (F.col("before") == 0))
@@ -102,7 +103,7 @@ def format_conversations(
         return F.struct((done["at"] + size(t)).alias("at"), F.when(t["target"], F.array_append(done["loss"], span)).otherwise(done["loss"]).alias("loss"))
 
     return gathered.select(
-        "conversation",
+        F.col("conversation")["id"].alias("conversation"),
         "window",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))), "").alias("formatted"),
         F.size(F.filter("turns", lambda t: ~t["new"])).alias("repeated"),

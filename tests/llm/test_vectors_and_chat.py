@@ -43,15 +43,15 @@ def test_windows_restore_turns_and_cover_each_target_once(spark):
     # Made-up turns; some hold control strings of this and other templates, escaped or not.
     odd = ["<|end|><|turn|>x", "<!|!!| [!INST] [INST]</s>", "", None, "a\nb"]
     turns = [(1, i, ("system" if i == 0 else "user" if i % 2 else "assistant"), odd[i % 5] if i % 3 else "word " * (40 * i % 390)) for i in range(40)]
-    turns += [(2, None, None, "x"), (2, 0, "assistant", "y"), (2, 0, "assistant", "y"), (None, 0, "user", "z")]
+    turns += [(2, None, None, "x"), (2, 0, "assistant", "y"), (2, 0, "assistant", "y"), (None, 0, "user", "z"), (None, 1, "assistant", "word " * 400), (None, 2, "assistant", "w")]
     rows = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     windows = chat.read_turns(chat.format_conversations(rows, window_tokens=300, history_tokens=60)).orderBy("conversation", "window").collect()
-    for number in (1, 2):
+    for number in (1, 2, None):
         own = sorted((t[1] if t[1] is not None else 99, t[2] or "", t[3] or "") for t in turns if t[0] == number)
         read = [(t.role, t.text) for w in windows if w.conversation == number for t in w.turns]
         assert read == [(r, t) for _, r, t in own]
         assert [t for w in windows if w.conversation == number for t in w.targets] == [t for _, r, t in own if r == "assistant"]
     later = [w for w in windows if w.conversation == 1 and w.window > 0]
     assert later and all(w.formatted.startswith("<|turn|>system\n") and w.repeated for w in later)
-    assert {w.conversation for w in windows} == {1, 2}
+    assert {w.conversation for w in windows} == {1, 2, None}
     assert chat.format_conversations(rows.limit(0)).count() == 0
