@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -31,35 +33,55 @@ STEP_TOKENS = 64 * 4096
 END_ID = 2
 #: Tokens kept in the pool, so that a gap finds documents that fit.
 POOL_TOKENS = 1 << 18
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 1 << 20
+#: Punctuation that often ends a word.
+CLOSING = ".,;:!?"
+#: Words whose ids a worker process remembers.
+KNOWN_WORDS = 1 << 19
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, tier int, step_group bigint"
 
 
 class WordIds(dict):
-    """Token ids of words, as little-endian unsigned 32-bit bytes, encoded when first asked for.
+    """Token ids of words, as little-endian unsigned 32-bit bytes, encoded when first met.
 
     For tokenizers that never join text across white space, so that a text's ids are those of its words.
+    Most words are ASCII letters with or without closing punctuation. Where the tokenizer parts the two and
+    changes at most the case of the letters, these go straight to its vocabulary, which takes a fifth of the time.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._encode = Tokenizer.from_str(tokenizer_json).encode
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._vocabulary = self._tokenizer.model
+        normal, parts = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        lower = ascii_letters.lower()
+        self._direct = bool(normal and parts) and normal.normalize_str(ascii_letters) == lower and [p for p, _ in parts.pre_tokenize_str(f"{lower}{CLOSING}")] == [lower, CLOSING]
 
     def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(CLOSING.encode())
+        if self._direct and letters.isalpha():  # of bytes, only ASCII letters
+            found = np.array([t.id for t in self._vocabulary.tokenize(letters.lower().decode())], "<u4").tobytes()
+            if letters != word:
+                found += self[word[len(letters) :]]
+        else:
+            found = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        ids = np.array(self._encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        self[word] = found
+        return found
 
     def of_text(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The words known for a tokenizer; they stay in the worker process from one task to the next."""
+    return WordIds(tokenizer_json)
+
+
 class Packer:
     """Packs a stream of documents; every method that adds or ends gives the pieces of finished sequences."""
 
@@ -145,7 +167,7 @@ def pack_documents(
     texts = docs.select(F.col(id_column).alias("id"), utf8(F.col(text_column)).alias("text"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds(tokenizer_json), Packer(tiers, step_tokens, TaskContext.get().partitionId() << 40)
+        words, packer = word_ids(tokenizer_json), Packer(tiers, step_tokens, TaskContext.get().partitionId() << 40)
         names = ["id", *(c.split()[0] for c in PIECES.split(", "))]
         kinds = [None, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 

@@ -38,6 +38,8 @@ CHUNK_BYTES = 1 << 18
 COMBINED = 1 << 20
 #: Different surroundings of one anchor that are sorted in one task.
 GATHERED = 1 << 13
+#: Surroundings whose identifiers are worked out together.
+TOGETHER = 1 << 10
 
 _BYTES = np.random.default_rng(11).integers(1, 1 << 64, 257, np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -224,13 +226,25 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the strings in the surroundings of each anchor, which arrive together, and pass other rows on."""
 
-    def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def strings(table: pa.Table) -> dict[str, np.ndarray]:
         ids, at = table.column("id").to_numpy(), table.column("at").to_numpy()
         rows = Chunk(table.column("text").to_pylist(), np.arange(len(ids))).strings()
         rows["at"] = rows["at"] + at[rows["id"]]
         rows["end"], rows["id"] = rows["at"] + REPEAT, ids[rows["id"]]
-        order = np.lexsort((rows["at"], rows["id"], rows["refined"], rows["bucket"]))
-        yield from _compare({n: rows[n][order] for n in NAMES[:5]}, 0)[2]
+        return rows
+
+    def settled(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Whole buckets, a few at a time; only the strings of a large one are held together, not what they are made from."""
+        buckets = table.column("bucket").to_numpy()
+        starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        starts = starts[np.append(True, np.diff(starts // TOGETHER) > 0)].tolist()
+        for first, after in zip(starts, [*starts[1:], len(buckets)]):
+            parts = [strings(table.slice(a, min(TOGETHER, after - a))) for a in range(first, after, TOGETHER)]
+            rows = {n: np.concatenate([p.pop(n) for p in parts]) for n in NAMES[:5]}
+            order = np.lexsort((rows["at"], rows["id"], rows["refined"], rows["bucket"]))
+            for n in NAMES[:5]:
+                rows[n] = rows[n][order]
+            yield from _compare(rows, 0)[2]
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
