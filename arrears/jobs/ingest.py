@@ -18,12 +18,13 @@ from arrears.plans.tables import CleanTables
 from arrears.session import output_root
 from arrears.sources import ingest as I
 from arrears.sources import quality as Q
+from arrears.sources.months import Dated, load_months
 from arrears.sources.raw import RawExport
 from arrears.sources.sink import write_table, write_tables
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
-    """The table ``name`` under the session's output folder, replaced by ``df`` and read back."""
+    """``df`` written as the table ``name`` of a new run under the session's output folder, and read back."""
     return df.sparkSession.read.parquet(write_table(df, output_root(df.sparkSession), name))
 
 
@@ -78,6 +79,16 @@ def write_clean_tables(spark: SparkSession, root: str, out: str) -> dict[str, st
     )
 
 
+def monthly_load(store: str, ledger: DataFrame, payments: DataFrame, actions: DataFrame) -> DataFrame:
+    """Bring a delivery's typed tables into the month store ``store``: table, period, rows, and whether the month was rewritten.
+
+    Only months whose rows differ from the stored ones are written; ``sources.months`` reads them back. The number of an
+    action event depends on the whole delivery and does not count as a change.
+    """
+    delivered = {"ledger": Dated(ledger, "period"), "payments": Dated(payments, "pay_date"), "actions": Dated(actions, "action_date", ["event_id"])}
+    return load_months(ledger.sparkSession, store, delivered).filter("rows > 0").select("table", "period", "rows", "rewritten")
+
+
 def convert_all_to_parquet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the four ingests, write the tables and return one row per table with its row count.
 

@@ -48,8 +48,8 @@ def settlement_watch(spark: SparkSession, root: str, d: _dt.date = S.DEFAULT_AS_
     watch starts afresh in a folder of its own.
     """
     state = state or f"{output_root(spark)}/settlement_watch/{uuid.uuid4().hex}"
-    # A pattern, because a stream takes a plain path for a folder, and an export can be a single file.
-    landing = f"{root.rstrip('/')}/payment_rows*.parquet"
+    # A pattern, because a stream takes a plain path for a folder, and an export can be a single file. It fits one name only.
+    landing = f"{root.rstrip('/')}/payment_row[s].parquet"
     stream = start_payment_ingest(spark, landing, f"{state}/payments", f"{state}/progress", once=True)
     stream.awaitTermination()
     t = CleanTables.read(spark, root)

@@ -31,8 +31,7 @@ from arrears.sources.ingest import ledger_cells, ledger_months
 
 def sheet_cell_columns(sheet: DataFrame) -> list[str]:
     """Names of the start, accr and paid cells that a wide sheet has, month by month."""
-    names = [f"m{y}_{m}_{metric}" for y, m in ledger_months(sheet) for metric in S.LEDGER_METRICS]
-    return [n for n in names if n in sheet.columns]
+    return [columns[metric] for _, _, columns in ledger_months(sheet) for metric in S.LEDGER_METRICS if metric in columns]
 
 
 def complete_rows(sheet: DataFrame) -> Column:

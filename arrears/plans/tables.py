@@ -16,7 +16,6 @@ lost executor recomputes from the clean tables, not from the raw text.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +24,11 @@ from arrears.catalog import CatalogAction, catalog_actions
 from arrears.session import checkpoint_root
 from arrears.sources.ingest import ingest_accounts, ingest_actions, ingest_ledger, ingest_payments
 from arrears.sources.raw import RAW_TABLES, RawExport
-from arrears.sources.sink import write_tables
+from arrears.sources.sink import complete_runs, write_tables
 
 CLEAN_TABLES = ("payments", "ledger", "actions", "accounts", "active")
 #: Part of the key of the stored tables: raise it whenever the parsing rules change.
-PARSER_VERSION = 2
-_DONE_MARKER = "_COMPLETE"
+PARSER_VERSION = 3
 # Folders already built or found in this process, by (checkpoint root, fingerprint).
 _known: dict[tuple[str, str], str] = {}
 # Catalog rows already read in this process, by stored folder (the fingerprint covers the catalog file).
@@ -84,11 +82,12 @@ class CleanTables:
         folder = _known.get((base, key))
         if folder is None:
             builds = f"{base}/arrears-clean/{key}"
-            folder = _complete_build(spark, builds)
-            if folder is None:
-                lazy, folder = cls(raw), f"{builds}/{uuid.uuid4().hex}"
-                write_tables({name: getattr(lazy, name) for name in CLEAN_TABLES}, folder)
-                _touch(spark, f"{folder}/{_DONE_MARKER}")
+            built = complete_runs(spark, builds)
+            if built:
+                folder = built[0]
+            else:
+                lazy = cls(raw)
+                folder = write_tables({name: getattr(lazy, name) for name in CLEAN_TABLES}, builds)["payments"].removesuffix("/payments")
             _known[(base, key)] = folder
         return cls(raw, folder)
 
@@ -149,21 +148,3 @@ class CleanTables:
     def codes(self) -> list[CatalogAction]:
         """The real actions (codes other than the control)."""
         return [a for a in self.all_codes if a.code != 0]
-
-
-def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _complete_build(spark: SparkSession, builds: str) -> str | None:
-    """The first folder under ``builds``, by name, whose tables are all written."""
-    fs, p = _path(spark, f"{builds}/*/{_DONE_MARKER}")
-    found = sorted(str(status.getPath().getParent()) for status in fs.globStatus(p) or [])
-    return found[0] if found else None
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _path(spark, path)
-    fs.create(p, True).close()

@@ -30,14 +30,17 @@ def ingest_payments(payment_rows: DataFrame) -> DataFrame:
     )
 
 
-def ledger_months(sheet: DataFrame) -> list[tuple[int, int]]:
-    """The (year, month) pairs that have start, accr and paid columns in the sheet, in order."""
-    found: dict[tuple[int, int], set[str]] = {}
+def ledger_months(sheet: DataFrame) -> list[tuple[int, int, dict[str, str]]]:
+    """Year, month and the columns of start, accr and paid in the sheet, in order.
+
+    A month spelt in two ways (``1`` and ``01``) is listed twice.
+    """
+    found: dict[tuple[int, str], dict[str, str]] = {}
     for name in sheet.columns:
         m = _LEDGER_COLUMN.match(name)
-        if m and m.group(3) in S.LEDGER_METRICS:
-            found.setdefault((int(m.group(1)), int(m.group(2))), set()).add(m.group(3))
-    return sorted(found)
+        if m and m.group(3) in S.LEDGER_METRICS and 1 <= int(m.group(2)) <= 12:
+            found.setdefault((int(m.group(1)), m.group(2)), {})[m.group(3)] = name
+    return sorted(((year, int(month), columns) for (year, month), columns in found.items()), key=lambda f: f[:2])
 
 
 def ledger_cells(sheet: DataFrame, parse=parse_money, absent: str | None = None) -> DataFrame:
@@ -49,12 +52,10 @@ def ledger_cells(sheet: DataFrame, parse=parse_money, absent: str | None = None)
     metric column missing from the sheet reads as the text ``absent``.
     """
     structs = []
-    present = set(sheet.columns)
-    for year, month in ledger_months(sheet):
+    for year, month, columns in ledger_months(sheet):
         fields = [F.make_date(F.lit(year), F.lit(month), F.lit(1)).alias("period")]
         for metric, clean in S.LEDGER_METRICS.items():
-            name = f"m{year}_{month}_{metric}"
-            raw = F.col(name) if name in present else F.lit(absent).cast("string")
+            raw = F.col(columns[metric]) if metric in columns else F.lit(absent).cast("string")
             fields.append(raw.alias(clean))
         structs.append(F.struct(*fields))
     months = sheet.select("account_id", F.inline(F.array(*structs)))

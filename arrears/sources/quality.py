@@ -45,10 +45,9 @@ def money_parse_audit(ledger_sheet: DataFrame, payment_rows: DataFrame) -> DataF
     sources are grouped with partial aggregation.
     """
     cells = [
-        F.struct(F.lit(metric).alias("metric"), F.col(f"m{y}_{m}_{metric}").alias("raw"))
-        for y, m in ledger_months(ledger_sheet)
-        for metric in S.LEDGER_METRICS
-        if f"m{y}_{m}_{metric}" in ledger_sheet.columns
+        F.struct(F.lit(metric).alias("metric"), F.col(column).alias("raw"))
+        for _, _, columns in ledger_months(ledger_sheet)
+        for metric, column in columns.items()
     ]
     ledger = (
         ledger_sheet.select(F.inline(F.array(*cells)))

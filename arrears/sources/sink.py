@@ -1,61 +1,68 @@
-"""Table sinks: Parquet tables that are replaced whole, never appended twice.
-
-Each table is first written by Spark's commit protocol into a staging folder
-made by this run, then moved into place with a file-system rename. A failed
-write therefore leaves the previous table untouched, and a rerun after a stop
-writes a fresh staging folder and replaces the table. A table that is replaced
-is moved into the run's staging folder, kept for rollback; pruning old runs is
-left to the operator.
+"""Table sinks: every run writes to a folder of its own, so earlier results stay readable.
+
+A run's tables lie side by side in ``{out}/{run}``. The run counts once its marker is written, after the last
+table, so tables of different runs never mix and a run that stopped halfway is never seen. ``latest``
+finds the newest complete copy of a table. Pruning old runs is left to the operator.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMPLETE_MARKER = "_COMPLETE"
+
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as an object of it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_tables(tables: dict[str, DataFrame], out: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write every DataFrame of ``tables`` as ``{out}/{name}`` and swap them in together.
+def run_folder(out: str) -> str:
+    """A new folder name under ``out``; names ascend with time."""
+    return f"{out.rstrip('/')}/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, p = file_system(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(p, False).close()
+
 
-    All tables are written to staging first; only when every write has
-    succeeded are they moved into place, so a failure in one leaves none of the
-    new tables visible. Returns the final path of each table.
-    """
+def complete_runs(spark: SparkSession, out: str, holding: str = "") -> list[str]:
+    """The complete run folders under ``out``, oldest first; only those that hold the table ``holding``, if given."""
+    fs, p = file_system(spark, f"{out.rstrip('/')}/*/{COMPLETE_MARKER}")
+    runs = sorted(str(status.getPath().getParent()) for status in fs.globStatus(p) or [])
+    return [r for r in runs if not holding or fs.exists(file_system(spark, f"{r}/{holding}")[1])]
+
+
+def write_tables(tables: dict[str, DataFrame], out: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write the tables as one run under ``out``; returns the path of each."""
     if not tables:
         return {}
-    spark = next(iter(tables.values())).sparkSession
-    out = out.rstrip("/")
-    staging = f"{out}/_staging/{uuid.uuid4().hex}"
+    run = run_folder(out)
     for name, df in tables.items():
-        df.write.mode("error").format(fmt).save(f"{staging}/new/{name}")
-    fs, _ = _fs(spark, out)
-    jvm = spark.sparkContext._jvm
-    final = {}
-    for name in tables:
-        target = jvm.org.apache.hadoop.fs.Path(f"{out}/{name}")
-        if fs.exists(target):
-            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{staging}/replaced"))
-            if not fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{staging}/replaced/{name}")):
-                raise OSError(f"could not move aside {out}/{name}")
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/new/{name}"), target):
-            raise OSError(f"could not move {name} into {out}")
-        final[name] = f"{out}/{name}"
-    return final
+        df.write.mode("error").format(fmt).save(f"{run}/{name}")
+    mark_complete(next(iter(tables.values())).sparkSession, run)
+    return {name: f"{run}/{name}" for name in tables}
 
 
 def write_table(df: DataFrame, out: str, name: str, fmt: str = "parquet") -> str:
-    """Write one table as ``{out}/{name}``, replacing any previous version."""
+    """Write one table as a run of its own; returns its path."""
     return write_tables({name: df}, out, fmt)[name]
 
 
+def latest(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The newest complete copy of the table ``name`` under ``out``. Raises if there is none."""
+    runs = complete_runs(spark, out, name)
+    if not runs:
+        raise FileNotFoundError(f"no complete run under {out} holds {name}")
+    return spark.read.parquet(f"{runs[-1]}/{name}")
+
+
 def export_delimited(df: DataFrame, path: str, sep: str = ";") -> str:
-    """Write ``df`` as delimited text with a header (scores with ``;``, decisions with ``,``)."""
-    df.write.mode("overwrite").csv(path, sep=sep, header=True)
+    """Write ``df`` as delimited text with a header to a new folder (scores with ``;``, decisions with ``,``)."""
+    df.write.mode("error").csv(path, sep=sep, header=True)
     return path

@@ -33,7 +33,7 @@ def test_stored_tables_follow_the_parser_and_survive_a_second_build(spark, small
     assert tables.CleanTables.read(spark, small_dir).stored.split(":")[-1] == first.stored.split(":")[-1]
     # A job that started at the same time sees no complete build and makes its own; the first stays readable.
     monkeypatch.setattr(tables, "_known", {})
-    monkeypatch.setattr(tables, "_complete_build", lambda *_: None)
+    monkeypatch.setattr(tables, "complete_runs", lambda *_: [])
     second = tables.CleanTables.read(spark, small_dir)
     assert second.stored != first.stored
     assert second.ledger.count() == spark.read.parquet(f"{first.stored}/ledger").count()
