@@ -307,7 +307,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     anchor = 2 * F.col("at") + F.coalesce("many", F.lit(0))
     anchors = inspected.join(frequent, "bucket", "left").groupBy("id").agg(F.collect_set(anchor).alias("anchors"))
     around = texts.join(anchors, "id").select("id", "text", "anchors").mapInArrow(_surroundings, f"{POSITIONS}, text binary")
-    edges = _by_bucket(around).mapInArrow(_inspect, POSITIONS).mapInArrow(_settle(0), POSITIONS)
+    # In one step: two would keep two Python processes for each task.
+    edges = _by_bucket(around).mapInArrow(lambda batches: _settle(0)(_inspect(batches)), POSITIONS)
     return stored(spans(inside).union(spans(edges)).groupBy("id").agg(F.collect_set("span").alias("spans")))
 
 
