@@ -13,10 +13,12 @@ shuffled. Only the last sequence of a task can have padding.
 from __future__ import annotations
 
 import os
+import struct
 from bisect import bisect_right, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from string import ascii_letters
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,41 +35,73 @@ STEP_TOKENS = 64 * 4096
 END_ID = 2
 #: Tokens kept in the pool, so that a gap finds documents that fit.
 POOL_TOKENS = 1 << 18
-#: Punctuation that often ends a word.
-CLOSING = ".,;:!?"
-#: Words whose ids a worker process remembers.
-KNOWN_WORDS = 1 << 19
+#: Signs that often end a word.
+CLOSING = ".,;:!?)%&*$#"
+#: Words whose ids a worker process remembers before it forgets those that it has not met for as long.
+KNOWN_WORDS = 1 << 18
+#: Bytes of the longest word that is remembered.
+LONGEST_KNOWN = 64
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, tier int, step_group bigint"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Spelling(dict):
+    """For ``str.translate``: how a tokenizer's vocabulary spells each letter; a null character for all other signs."""
+
+    def __init__(self, normal: Callable[[str], str], parts: Callable[[str], list]):
+        super().__init__()
+        self._normal, self._parts = normal, parts
+
+    def __missing__(self, code: int) -> str:
+        letter = self._normal(chr(code))
+        # The small form of a capital sigma depends on its place in the word.
+        self[code] = found = "".join(p for p, _ in self._parts(letter)) if letter.isalpha() and chr(code) != "\u03a3" else "\0"
+        return found
+
+
 class WordIds(dict):
     """Token ids of words, as little-endian unsigned 32-bit bytes, encoded when first met.
 
     For tokenizers that never join text across white space, so that a text's ids are those of its words.
-    Most words are ASCII letters with or without closing punctuation. Where the tokenizer parts the two and
-    changes at most the case of the letters, these go straight to its vocabulary, which takes a fifth of the time.
+    Most words are letters with or without closing punctuation. Where the tokenizer parts the two and
+    spells letters one by one, these go straight to its vocabulary, which takes a third of the time.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._earlier: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._vocabulary = self._tokenizer.model
         normal, parts = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         lower = ascii_letters.lower()
         self._direct = bool(normal and parts) and normal.normalize_str(ascii_letters) == lower and [p for p, _ in parts.pre_tokenize_str(f"{lower}{CLOSING}")] == [lower, CLOSING]
+        self._spelling = Spelling(normal.normalize_str, parts.pre_tokenize_str) if self._direct else {}
+
+    def _encoded(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._direct:
+            letters = text.rstrip(CLOSING)
+            if letters.isalpha() and is_normalized("NFC", letters):
+                if letters != text:
+                    stem = letters.encode()
+                    return (self.get(stem) or self._encoded(stem)) + self[word[len(stem) :]]
+                spelt = text.lower() if text.isascii() else text.translate(self._spelling)
+                if "\0" not in spelt:
+                    return _packed([t.id for t in self._vocabulary.tokenize(spelt)])
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(CLOSING.encode())
-        if self._direct and letters.isalpha():  # of bytes, only ASCII letters
-            found = np.array([t.id for t in self._vocabulary.tokenize(letters.lower().decode())], "<u4").tobytes()
-            if letters != word:
-                found += self[word[len(letters) :]]
-        else:
-            found = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        found = self._earlier.get(word) or self._encoded(word)
+        if len(word) > LONGEST_KNOWN:
+            return found
         if len(self) >= KNOWN_WORDS:
+            self._earlier = dict(self)
             self.clear()
         self[word] = found
         return found
