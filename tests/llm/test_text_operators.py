@@ -47,6 +47,20 @@ def test_merkle_fingerprints_locate_edits(spark):
     assert got[0][2] == [] and got[1][2] == [40]
 
 
+def test_merkle_fingerprints_locate_insertions(spark):
+    from tests.llm.conftest import prose
+
+    words = prose(21, 1500).split()
+    one_line, lines = " ".join(words), "\n".join(words)
+    rows = [(t, s.join([*t.split(s)[:700], "inserted", *t.split(s)[700:]])) for t, s in ((one_line, " "), (lines, "\n"))]
+    one, other = merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))
+    got = spark.createDataFrame(rows, "a string, b string").select(merkle.pieces(F.col("b")).alias("p"), merkle.edited_pieces(other, one).alias("new"), merkle.edited_pieces(one, other).alias("old"), merkle.likeness(one, other).alias("like")).collect()
+    for r in got:
+        assert 1 <= len(r.new) <= 4 and len(r.old) <= 4 and r.like > 0.95
+        assert any("inserted" in r.p[i] for i in r.new)
+        assert "".join(r.p) in rows[0] + rows[1]
+
+
 def test_near_duplicate_groups_match_brute_force(docs, no_docs):
     rows = simhash.near_duplicate_groups(docs).collect()
     prints = {r.id: r.fingerprint & (2**64 - 1) for r in rows}
