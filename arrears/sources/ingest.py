@@ -1,7 +1,6 @@
 """The four ingest jobs: raw exports to typed payment, ledger, account and action tables.
 
-Each function is lazy and returns the clean DataFrame; ``convert_all`` writes
-the four results as tables.
+Each function is lazy and returns the clean DataFrame.
 """
 
 from __future__ import annotations

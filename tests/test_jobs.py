@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arrears.jobs import decisions, events, ingest
 from arrears.sources import ingest as I
 from arrears.sources.raw import RawExport
+from arrears.sources.sink import latest
 from tests.conftest import table_dir
 
 
@@ -38,7 +39,7 @@ def test_convert_all_writes_four_tables_and_reruns_cleanly(spark, odd_dir):
     assert first == want
     second = {r.table: r.rows for r in ingest.convert_all_to_parquet(spark, odd_dir, out).collect()}
     assert second == want
-    assert spark.read.parquet(f"{out}/payments").count() == want["payments"]
+    assert latest(spark, out, "payments").count() == want["payments"]
 
 
 def test_action_ids_are_unique_and_unknown_titles_fail(spark, odd_dir):
@@ -57,5 +58,5 @@ def test_writers_store_their_tables(spark, small_dir):
     assert spark.read.parquet(path).count() == ingest.payment_quarantine(spark, small_dir).count()
     report = decisions.write_decisions(spark, small_dir, out)
     assert report.proven_optimal
-    stored = spark.read.parquet(f"{out}/decisions")
+    stored = latest(spark, out, "decisions")
     assert stored.count() == stored.select("account_id").distinct().count() > 0
