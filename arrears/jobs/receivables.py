@@ -16,6 +16,9 @@ from arrears.plans.tables import CleanTables
 from arrears.session import output_root
 from arrears.streaming.payments import start_payment_ingest
 
+#: The last day that the exports cover.
+LAST_DAY = _dt.date(2026, 4, 30)
+
 
 def debt_aging(spark: SparkSession, root: str) -> DataFrame:
     """Each debtor's month-end debt split by how long its bills have been overdue."""
@@ -39,6 +42,12 @@ def campaign_results(spark: SparkSession, root: str) -> DataFrame:
     return R.campaign_results(t.payments, t.actions, t.catalog)
 
 
+def time_to_payment(spark: SparkSession, root: str, last: _dt.date = LAST_DAY) -> DataFrame:
+    """How soon accounts pay after each action, to choose how long to wait before the next one."""
+    t = CleanTables.read(spark, root)
+    return R.time_to_payment(t.payments, t.actions, t.catalog, last)
+
+
 def settlement_watch(spark: SparkSession, root: str, d: _dt.date = S.DEFAULT_AS_OF, state: str | None = None) -> DataFrame:
     """Debtors on ``d`` who have settled since, from the payment export read as a stream.
 
@@ -100,6 +109,32 @@ LEDGER_RECONCILIATION_SQL = f"""WITH {LEDGER_CTE}, {PAYMENTS_CTE}, monthly AS (
 )
 SELECT *, found - expected AS difference FROM issues"""
 
+TIME_TO_PAYMENT_SQL = f"""WITH {ACTIONS_CTE}, {PAYMENTS_CTE}, uses AS (
+    SELECT DISTINCT account_id, action_date, code, action FROM dated_actions WHERE action_date <= {date_sql(LAST_DAY)}
+), next_use AS (
+    SELECT u.account_id, u.action_date, min(n.action_date) AS next_date
+    FROM uses u JOIN dated_actions n ON n.account_id = u.account_id AND n.action_date > u.action_date GROUP BY ALL
+), next_paid AS (
+    SELECT u.account_id, u.action_date, min(p.pay_date) AS paid
+    FROM uses u JOIN dated p ON p.account_id = u.account_id AND p.pay_date >= u.action_date AND p.amount > 0 GROUP BY ALL
+), watched AS (
+    SELECT code, action, action_date, paid, least(coalesce(next_date - 1, {date_sql(LAST_DAY)}), {date_sql(LAST_DAY)}) AS until
+    FROM uses LEFT JOIN next_use USING (account_id, action_date) LEFT JOIN next_paid USING (account_id, action_date)
+), ended AS (
+    SELECT code, action, coalesce(paid <= until, false) AS was_paid,
+           CASE WHEN paid <= until THEN paid - action_date ELSE until - action_date END AS end_day
+    FROM watched
+), days AS (
+    SELECT code, action, unnest(range(0, longest + 1)) AS day
+    FROM (SELECT code, action, max(end_day) AS longest FROM ended GROUP BY code, action)
+), counted AS (
+    SELECT d.code, d.action, d.day, count(*) AS at_risk, count(*) FILTER (e.was_paid AND e.end_day = d.day) AS answered
+    FROM days d JOIN ended e ON e.code = d.code AND e.end_day >= d.day GROUP BY d.code, d.action, d.day
+)
+SELECT code, action, CAST(day AS INTEGER) AS day, at_risk, answered,
+       1 - product(1 - answered / at_risk) OVER (PARTITION BY code ORDER BY day) AS share_paid
+FROM counted"""
+
 CAMPAIGN_RESULTS_SQL = f"""WITH {ACTIONS_CTE}, {PAYMENTS_CTE}, uses AS (
     SELECT DISTINCT account_id, action_date, code FROM dated_actions
 ), lines AS (

@@ -142,6 +142,43 @@ def campaign_results(payments: DataFrame, actions: DataFrame, catalog: DataFrame
     )
 
 
+def time_to_payment(payments: DataFrame, actions: DataFrame, catalog: DataFrame, last: _dt.date) -> DataFrame:
+    """How soon accounts pay after each action, one row per action and day since its use (Kaplan-Meier estimate).
+
+    A use is watched until the day before the account's next action day, or
+    until ``last``, and is answered by the first payment in that time. Uses
+    watched only briefly leave ``at_risk`` when their time ends, so they do
+    not count as unpaid.
+    """
+    uses = dated_actions(actions).groupBy("account_id", F.col("action_date").alias("day")).agg(F.collect_set("code").alias("codes"))
+    paid = dated_payments(payments).filter(F.col("amount") > 0).select("account_id", F.col("pay_date").alias("day"), F.lit(True).alias("paid")).distinct()
+    later = Window.partitionBy("account_id").orderBy("day")
+    days = (
+        uses.join(paid, ["account_id", "day"], "full")
+        .withColumn("next_paid", F.min(F.when(F.col("paid"), F.col("day"))).over(later.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("next_use", F.min(F.when(F.col("codes").isNotNull(), F.col("day"))).over(later.rowsBetween(1, Window.unboundedFollowing)))
+        .filter(F.col("codes").isNotNull() & (F.col("day") <= F.lit(last)))
+    )
+    until = F.least(F.date_sub("next_use", 1), F.lit(last))
+    answered = F.coalesce(F.col("next_paid") <= until, F.lit(False))
+    watched = F.datediff(F.when(answered, F.col("next_paid")).otherwise(until), "day")
+    ended = (
+        days.select(F.explode("codes").alias("code"), watched.alias("to"), answered.cast("long").alias("answered"))
+        .groupBy("code", "to")
+        .agg(F.count(F.lit(1)).alias("ended"), F.sum("answered").alias("answered"))
+    )
+    # From here on there is one row per action and day.
+    every = ended.groupBy("code").agg(F.max("to").alias("end")).select("code", F.explode(F.sequence(F.lit(0), "end")).alias("to"))
+    by_day = Window.partitionBy("code").orderBy("to")
+    counted = every.join(ended, ["code", "to"], "left").na.fill(0, ["ended", "answered"])
+    counted = counted.withColumn("at_risk", F.sum("ended").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    all_paid = F.max(F.col("answered") == F.col("at_risk")).over(by_day)
+    unpaid = F.exp(F.sum(F.log1p(-F.col("answered") / F.col("at_risk"))).over(by_day))
+    return counted.withColumn("share_paid", F.when(all_paid, 1.0).otherwise(1 - unpaid)).join(catalog.select("code", "action"), "code").select(
+        "code", "action", F.col("to").alias("day"), "at_risk", "answered", "share_paid"
+    )
+
+
 def settlements(debtors: DataFrame, payments: DataFrame, d: _dt.date = S.DEFAULT_AS_OF) -> DataFrame:
     """Debtors whose payments after ``d`` have reached their debt on ``d``, with the first day on which they did.
 
