@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from arrears.functions import days_since_monthday, parse_day_first, parse_money, seasonality_columns
+from arrears.sources.ingest import ingest_ledger
 
 
 def _one(spark, expr, values, kind="string"):
@@ -32,6 +33,22 @@ def test_day_first_dates(spark):
     assert _one(spark, parse_day_first, values) == want
 
 
+def test_white_space_around_dates_and_in_money(spark):
+    # Made-up cells: line breaks, narrow and ideographic spaces, a year that does not exist.
+    assert _one(spark, parse_day_first, ["\n5.3.2025 \u2028", "\u30005.3.2025 1:02:03\t", "5.3.0000", "5.3.2025 x\n", "x\n5.3.2025"]) == [
+        dt.date(2025, 3, 5), dt.date(2025, 3, 5), None, None, None,
+    ]
+    assert _one(spark, parse_money, ["1\u202f234,5\n", "12\u2028", "\xa07,\xa050", "1e3"]) == [Decimal("1234.50"), Decimal("12.00"), Decimal("7.50"), None]
+
+
+def test_ledger_cells_are_parsed_once(spark):
+    sheet = spark.createDataFrame([(1, "5,00", None, "2"), (1, "7", "", "-"), (2, "-", None, "")], "account_id long, m2025_1_start string, m2025_1_accr string, m2025_1_paid string")
+    ledger = ingest_ledger(sheet)
+    assert [tuple(r) for r in ledger.collect()] == [(1, dt.date(2025, 1, 1), Decimal("6.00"), None, Decimal("2.00"))]
+    plan = ledger._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "RLIKE" in line]
+
+
 def test_days_since_paydays(spark):
     days = [dt.date(2025, 3, 4), dt.date(2025, 3, 5), dt.date(2025, 3, 19), dt.date(2025, 3, 20), dt.date(2025, 1, 1)]
     df = spark.createDataFrame([(d,) for d in days], "d date")
