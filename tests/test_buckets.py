@@ -6,6 +6,7 @@ import pytest
 from arrears.operators.actions import event_keys
 from arrears.operators.ledger import active_accounts
 from arrears.plans import datasets as DS
+from arrears.plans import effects as EF
 from arrears.plans import events as E
 from arrears.plans import snapshot as P
 from arrears.plans.tables import CleanTables
@@ -15,13 +16,14 @@ def _shuffled(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-@pytest.mark.parametrize("name", ["panel features", "debts at actions", "debts on a date"])
+@pytest.mark.parametrize("name", ["panel features", "debts at actions", "debts on a date", "past rows"])
 def test_work_by_account_shuffles_no_clean_table(spark, small_dir, name):
     t = CleanTables.read(spark, small_dir)
     found = {
         "panel features": lambda: DS.event_features(t.ledger, t.payments, t.actions, t.codes, event_keys(t.actions)),
         "debts at actions": lambda: E.debt_at_action(t.ledger, t.payments, t.actions),
         "debts on a date": lambda: P.debt_features_snapshot(t.ledger, t.payments),
+        "past rows": lambda: EF.past_rows(t.ledger, t.payments, t.actions, t.accounts, t.codes),
     }[name]()
     assert _shuffled(found) == 0
 
