@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from arrears.operators.assignment import account_profits
 from arrears.plans import decisions as DC
 from arrears.plans import snapshot as P
 from arrears.plans.tables import CleanTables
@@ -24,3 +25,11 @@ def test_recovery_sorts_the_months_once_and_no_actions(spark, small_dir):
     recovery = DC.expected_recovery(P.debt_features_snapshot(t.ledger, t.payments, D), t.actions, t.accounts, t.all_codes, D)
     assert _month_sorts(recovery) == 1
     assert not [line for line in _plan(recovery) if "SortAggregate" in line]
+
+
+def test_profits_of_an_account_are_gathered_without_a_sort(spark):
+    # Made-up profits: a tie between the unlimited codes 0 and 4, a code that is not allowed, an account without an unlimited code.
+    rows = [(1, 0, True, 5.0), (1, 4, True, 5.0), (1, 2, True, 7.0), (2, 0, True, -1.0), (2, 4, True, 0.5), (2, 2, False, 9.0), (3, 2, True, 1.0)]
+    found = account_profits(spark.createDataFrame(rows, "account_id bigint, code int, eligible boolean, expected_profit double"), [2], [0, 4])
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 5.0, 7.0), (2, 4, 0.5, None)]
+    assert not [line for line in _plan(found) if "SortAggregate" in line]
