@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from arrears.jobs import decisions
 from arrears.operators.assignment import account_profits
 from arrears.plans import decisions as DC
 from arrears.plans import snapshot as P
@@ -33,3 +34,10 @@ def test_profits_of_an_account_are_gathered_without_a_sort(spark):
     found = account_profits(spark.createDataFrame(rows, "account_id bigint, code int, eligible boolean, expected_profit double"), [2], [0, 4])
     assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 5.0, 7.0), (2, 4, 0.5, None)]
     assert not [line for line in _plan(found) if "SortAggregate" in line]
+
+
+def test_explanations_compute_the_debt_features_once(spark, small_dir, monkeypatch):
+    computed, features = [], P.debt_features_snapshot
+    monkeypatch.setattr(P, "debt_features_snapshot", lambda *a: computed.append(a) or features(*a))
+    assert _month_sorts(decisions.decision_explanations(spark, small_dir)) == 0
+    assert len(computed) == 1
