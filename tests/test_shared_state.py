@@ -41,3 +41,8 @@ def test_explanations_compute_the_debt_features_once(spark, small_dir, monkeypat
     monkeypatch.setattr(P, "debt_features_snapshot", lambda *a: computed.append(a) or features(*a))
     assert _month_sorts(decisions.decision_explanations(spark, small_dir)) == 0
     assert len(computed) == 1
+
+
+def test_response_rates_need_no_sorted_months(spark, small_dir):
+    t = CleanTables.read(spark, small_dir)
+    assert _month_sorts(P.action_response_weighted(t.ledger, t.payments, t.actions, D)) == 0
