@@ -46,3 +46,10 @@ def test_explanations_compute_the_debt_features_once(spark, small_dir, monkeypat
 def test_response_rates_need_no_sorted_months(spark, small_dir):
     t = CleanTables.read(spark, small_dir)
     assert _month_sorts(P.action_response_weighted(t.ledger, t.payments, t.actions, D)) == 0
+
+
+def test_action_features_read_each_action_without_looking_it_up_again(spark, small_dir):
+    t = CleanTables.read(spark, small_dir)
+    features = P.action_features_snapshot(t.ledger, t.payments, t.actions, t.codes, {}, D)
+    assert not [line for line in _plan(features) if "source_file" in line]
+    assert _month_sorts(features) == 1
