@@ -7,6 +7,7 @@ import datetime as _dt
 from arrears.jobs import decisions
 from arrears.operators.assignment import account_profits
 from arrears.plans import decisions as DC
+from arrears.plans import events as E
 from arrears.plans import snapshot as P
 from arrears.plans.tables import CleanTables
 
@@ -53,3 +54,10 @@ def test_action_features_read_each_action_without_looking_it_up_again(spark, sma
     features = P.action_features_snapshot(t.ledger, t.payments, t.actions, t.codes, {}, D)
     assert not [line for line in _plan(features) if "source_file" in line]
     assert _month_sorts(features) == 1
+
+
+def test_the_hold_out_is_known_from_a_row_itself(spark):
+    rows = spark.range(2000).selectExpr("id AS account_id", "date'2025-01-01' AS as_of", "id % 3 AS code")
+    marked = rows.withColumn("is_test", E.held_out(0.3, 44))
+    assert sorted(marked.drop("code").collect()) == sorted(E.train_test_split(rows, 0.3, 44).collect())
+    assert 500 < marked.filter("is_test").count() < 700
