@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from arrears.jobs import decisions
+from arrears.jobs import campaigns, decisions
 from arrears.operators.assignment import account_profits
 from arrears.plans import decisions as DC
 from arrears.plans import events as E
@@ -61,3 +61,9 @@ def test_the_hold_out_is_known_from_a_row_itself(spark):
     marked = rows.withColumn("is_test", E.held_out(0.3, 44))
     assert sorted(marked.drop("code").collect()) == sorted(E.train_test_split(rows, 0.3, 44).collect())
     assert 500 < marked.filter("is_test").count() < 700
+
+
+def test_debtors_are_described_without_shuffling_the_clean_tables(spark, small_dir):
+    t = CleanTables.read(spark, small_dir)
+    plan = _plan(campaigns.candidates(t, campaigns._debtors(t, D), D))
+    assert not [line for line in plan if "Exchange hashpartitioning" in line and "ENSURE_REQUIREMENTS" in line]
