@@ -12,6 +12,7 @@ from arrears.plans import effects as EF
 from arrears.plans import events as E
 from arrears.plans import snapshot as P
 from arrears.plans.tables import CleanTables
+from arrears.session import stored_columns
 from arrears.sources.buckets import bucketed_table, write_bucketed
 
 
@@ -53,3 +54,10 @@ def test_a_busy_account_is_written_by_several_tasks(spark, tmp_path):
     assert written.exceptAll(rows).isEmpty() and written.count() == 200_000
     files = spark.read.parquet(f"{tmp_path}/paid").groupBy(F.input_file_name()).count()
     assert files.agg(F.max("count")).first()[0] < 100_000
+
+
+def test_kept_tables_are_compressed_well(spark, tmp_path):
+    rows = spark.range(100).withColumn("amount", F.col("id") * 0.5)
+    write_bucketed(rows, f"{tmp_path}/kept", rows.schema, "id", 2)
+    files = spark.read.parquet(f"{tmp_path}/kept").inputFiles() + stored_columns(rows).inputFiles()
+    assert files and all(".zstd." in f for f in files)
